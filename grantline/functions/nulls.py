@@ -41,12 +41,25 @@ NULL_TOKENS: tuple[str, ...] = (
 EMPTY_ONLY: tuple[str, ...] = ("",)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _token_list(tokens: Sequence[str]) -> str:
+    return ", ".join(_sql_text(t) for t in tokens)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_token(col: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """NULL when ``col`` equals one of ``tokens``, else ``col`` unchanged."""
     c = F.col(col) if isinstance(col, str) else col
     if not tokens:
         return c
-    return F.when(c.isin(list(tokens)), F.lit(None).cast(StringType())).otherwise(c)
+    listed = F.expr(f"array({_token_list(tokens)})")
+    return F.when(F.array_contains(listed, c), F.lit(None).cast(StringType())).otherwise(c)
 
 
 def apply_null_tokens(
@@ -54,17 +67,22 @@ def apply_null_tokens(
     tokens: Sequence[str] = NULL_TOKENS,
     columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Apply :func:`null_if_token` to every string column (or to ``columns``).
+    """Apply the null-token rule to every string column (or to ``columns``).
 
-    Column order, names and non-text columns are unchanged; one select, so the
-    rule stays inside the scan's whole-stage-codegen span.
+    Column order, names and non-text columns are unchanged. The rule is one
+    SQL projection, so it is planned in a single step and stays inside the
+    scan's whole-stage-codegen span.
     """
+    if not tokens:
+        return df
     wanted = set(columns) if columns is not None else None
+    listed = _token_list(tokens)
     exprs = []
     for field in df.schema.fields:
+        name = _quoted(field.name)
         is_text = isinstance(field.dataType, StringType)
         if is_text and (wanted is None or field.name in wanted):
-            exprs.append(null_if_token(F.col(field.name), tokens).alias(field.name))
+            exprs.append(f"CASE WHEN {name} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {name} END AS {name}")
         else:
-            exprs.append(F.col(field.name))
-    return df.select(*exprs)
+            exprs.append(name)
+    return df.selectExpr(*exprs)

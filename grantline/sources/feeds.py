@@ -12,26 +12,49 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw feed: its dataset name and the columns the cleaning job uses."""
+    """A raw feed: its dataset name, its full schema and the columns cleaning uses.
+
+    The schema is given to the reader, so no file footer has to be read to
+    plan a query; Parquet resolves columns by name, so extra columns in the
+    files are ignored and the order of columns does not matter.
+    """
 
     table: str
+    schema_ddl: str
     columns: tuple[str, ...]
 
     def path(self, feed_dir: str) -> str:
         return f"{feed_dir.rstrip('/')}/{self.table}.parquet"
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.schema_ddl)
+
 
 FEEDS: dict[str, Feed] = {
-    "patents": Feed("g_patent", ("patent_id", "patent_type", "patent_date", "patent_title")),
-    "abstracts": Feed("g_patent_abstract", ("patent_id", "patent_abstract")),
+    "patents": Feed(
+        "g_patent",
+        "patent_id STRING, patent_type STRING, patent_date STRING, wipo_kind STRING, "
+        "num_claims INT, withdrawn INT, filename STRING, patent_title STRING",
+        ("patent_id", "patent_type", "patent_date", "patent_title"),
+    ),
+    "abstracts": Feed(
+        "g_patent_abstract",
+        "patent_id STRING, patent_abstract STRING",
+        ("patent_id", "patent_abstract"),
+    ),
     "inventors": Feed(
         "g_inventor",
+        "patent_id STRING, inventor_sequence INT, inventor_id STRING, "
+        "disambig_inventor_name_first STRING, disambig_inventor_name_last STRING, "
+        "gender_code STRING, location_id STRING",
         (
             "patent_id",
             "inventor_id",
@@ -40,12 +63,26 @@ FEEDS: dict[str, Feed] = {
             "location_id",
         ),
     ),
-    "locations": Feed("g_location", ("location_id", "disambig_country")),
+    "locations": Feed(
+        "g_location",
+        "location_id STRING, disambig_city STRING, disambig_state STRING, "
+        "disambig_country STRING, latitude DOUBLE, longitude DOUBLE",
+        ("location_id", "disambig_country"),
+    ),
     "assignees": Feed(
         "g_assignee",
+        "patent_id STRING, assignee_sequence INT, assignee_id STRING, "
+        "disambig_assignee_individual_name_first STRING, "
+        "disambig_assignee_individual_name_last STRING, "
+        "disambig_assignee_organization STRING, assignee_type STRING, location_id STRING",
         ("patent_id", "assignee_id", "disambig_assignee_organization", "assignee_type"),
     ),
-    "applications": Feed("g_application", ("patent_id", "filing_date", "feed_row")),
+    "applications": Feed(
+        "g_application",
+        "application_id STRING, patent_id STRING, patent_application_type STRING, "
+        "filing_date STRING, series_code STRING, rule_47_flag STRING, feed_row BIGINT",
+        ("patent_id", "filing_date", "feed_row"),
+    ),
 }
 
 
@@ -63,7 +100,7 @@ def read_feed(
     only those columns.
     """
     feed = FEEDS[name]
-    df = spark.read.parquet(feed.path(feed_dir))
+    df = spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
     cols = feed.columns if columns is None else tuple(columns)
     if cols:
         df = df.select(*cols)
