@@ -52,6 +52,6 @@ def approx_count_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFram
     return est.where(F.col("v").isNotNull()).select(
         F.posexplode("v").alias("k", "value")
     ).select(
-        F.lit(qs).getItem(F.col("k")).cast("double").alias("quantile"),
+        F.element_at(F.lit(qs), F.col("k") + F.lit(1)).cast("double").alias("quantile"),
         F.col("value").cast("long").alias(PATENT_COUNT),
     )
