@@ -61,10 +61,10 @@ def clean_abstracts(raw_abstracts: DataFrame, patents: DataFrame) -> DataFrame:
     return scope_to_patents(raw_abstracts.select(*ABSTRACT_COLUMNS), patents)
 
 
-def clean_inventors(
+def named_inventor_rows(
     raw_inventors: DataFrame, patents: DataFrame, tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Distinct (patent, inventor, display name, place) rows of in-scope grants."""
+    """(patent, inventor, display name, place) of in-scope grants, repeats kept."""
     named = raw_inventors.select(
         "patent_id",
         "inventor_id",
@@ -73,7 +73,14 @@ def clean_inventors(
         ).alias("name"),
         "location_id",
     )
-    return scope_to_patents(named, patents).distinct()
+    return scope_to_patents(named, patents)
+
+
+def clean_inventors(
+    raw_inventors: DataFrame, patents: DataFrame, tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Distinct (patent, inventor, display name, place) rows of in-scope grants."""
+    return named_inventor_rows(raw_inventors, patents, tokens).distinct()
 
 
 def clean_locations(raw_locations: DataFrame) -> DataFrame:
@@ -124,18 +131,12 @@ def clean_applications(
 def build_relationships(inventors: DataFrame, companies: DataFrame) -> DataFrame:
     """All inventor x company combinations per grant, NULL for a missing side.
 
-    Both sides are reduced to distinct pairs and hash-partitioned on
-    ``patent_id`` once: the distinct and the full outer join then share that
-    partitioning, so each side is shuffled a single time.
+    Both sides are reduced to distinct pairs (combined map-side) before the
+    join. When the inputs already come hash-partitioned on ``patent_id`` (a
+    shuffled scope join, or tables read back from a layout bucketed on it),
+    the distinct and the join reuse that partitioning instead of shuffling
+    again.
     """
-    pairs_i = (
-        inventors.select("patent_id", "inventor_id")
-        .repartition("patent_id")
-        .distinct()
-    )
-    pairs_c = (
-        companies.select("patent_id", F.col("assignee_id").alias("company_id"))
-        .repartition("patent_id")
-        .distinct()
-    )
+    pairs_i = inventors.select("patent_id", "inventor_id").distinct()
+    pairs_c = companies.select("patent_id", F.col("assignee_id").alias("company_id")).distinct()
     return pairs_i.join(pairs_c, on="patent_id", how="full").select(*RELATIONSHIP_COLUMNS)

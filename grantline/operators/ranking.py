@@ -27,6 +27,20 @@ from grantline.operators.analytics import PATENT_COUNT
 RANK_COLUMNS = ("rank", "dense_rank", "decile")
 
 
+def materialized(groups: DataFrame) -> DataFrame:
+    """Write ``groups`` once to the checkpoint folder and read it from there.
+
+    The ranking reads the groups several times (histograms and the ranked
+    rows); without this each read would recompute the per-group counts from
+    the raw feeds. The checkpoint folder is shared storage, so the result
+    also survives the loss of an executor.
+    """
+    from grantline.sources.workspace import shared_dir
+
+    shared_dir(groups.sparkSession)
+    return groups.checkpoint(eager=True)
+
+
 def ntile_of(position: Column, total: Column, buckets: int = 10) -> Column:
     """Bucket of 1-based ``position`` among ``total`` rows, as ``NTILE(buckets)``."""
     q = F.floor(total / F.lit(buckets))

@@ -45,6 +45,17 @@ class Cleaned:
     def inventors(self) -> DataFrame:
         return clean.clean_inventors(self.raw("inventors"), self.patents, self.tokens)
 
+    @cached_property
+    def inventor_links(self) -> DataFrame:
+        """Scoped, named inventor rows before deduplication.
+
+        Distinct counts and pinned minimums do not change under repeated rows,
+        so aggregations that go through a join (countries, country leaders)
+        read this instead of :attr:`inventors` and skip one shuffle of the
+        largest feed.
+        """
+        return clean.named_inventor_rows(self.raw("inventors"), self.patents, self.tokens)
+
     @cached_property
     def locations(self) -> DataFrame:
         return clean.clean_locations(self.raw("locations"))

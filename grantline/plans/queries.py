@@ -155,7 +155,7 @@ def top_companies(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` inventor countries with the most distinct grants."""
     c = Cleaned(spark, data_dir)
-    return analytics.top_countries(c.inventors, c.locations, n)
+    return analytics.top_countries(c.inventor_links, c.locations, n)
 
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,13 +178,13 @@ def patent_details_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inventor_per_country(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` strongest country leaders."""
     c = Cleaned(spark, data_dir)
-    return analytics.top_inventor_per_country(c.inventors, c.locations, n)
+    return analytics.top_inventor_per_country(c.inventor_links, c.locations, n)
 
 
 def country_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leader of every country."""
     c = Cleaned(spark, data_dir)
-    return analytics.country_leaders(c.inventors, c.locations)
+    return analytics.country_leaders(c.inventor_links, c.locations)
 
 
 def inventor_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,19 +200,19 @@ def company_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct grants of every inventor country."""
     c = Cleaned(spark, data_dir)
-    return analytics.country_patent_counts(c.inventors, c.locations)
+    return analytics.country_patent_counts(c.inventor_links, c.locations)
 
 
 def inventor_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Rank, dense rank and decile of the first ``n`` inventors over all inventors."""
     counts = analytics.inventor_patent_counts(Cleaned(spark, data_dir).inventors)
-    return ranking.inventor_ranking(counts, n)
+    return ranking.inventor_ranking(ranking.materialized(counts), n)
 
 
 def inventor_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, dense rank and decile of every inventor."""
     counts = analytics.inventor_patent_counts(Cleaned(spark, data_dir).inventors)
-    return ranking.inventor_ranking_full(counts)
+    return ranking.inventor_ranking_full(ranking.materialized(counts))
 
 
 # ---------------------------------------------------------------- reports
@@ -220,7 +220,7 @@ def inventor_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lists(spark: SparkSession, data_dir: str, persist: bool = False) -> jobs.ReportLists:
     c = Cleaned(spark, data_dir)
-    return jobs.report_lists(c.patents, c.inventors, c.locations, c.companies, persist)
+    return jobs.report_lists(c.patents, c.inventor_links, c.locations, c.companies, persist)
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +373,7 @@ def approx_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Top countries by estimated distinct grants."""
     c = Cleaned(spark, data_dir)
-    return approx.approx_top_countries(c.inventors, c.locations, n)
+    return approx.approx_top_countries(c.inventor_links, c.locations, n)
 
 
 def approx_top_companies(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
