@@ -35,10 +35,9 @@ def materialized(groups: DataFrame) -> DataFrame:
     the raw feeds. The checkpoint folder is shared storage, so the result
     also survives the loss of an executor.
     """
-    from grantline.sources.workspace import shared_dir
+    from grantline.sources.workspace import reliable_checkpoint
 
-    shared_dir(groups.sparkSession)
-    return groups.checkpoint(eager=True)
+    return reliable_checkpoint(groups)
 
 
 def ntile_of(position: Column, total: Column, buckets: int = 10) -> Column:

@@ -17,6 +17,7 @@ from grantline.operators import analytics, clean, reports
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
 from grantline.sources.tables import publish_table
+from grantline.sources.workspace import reliable_checkpoint
 
 TABLE_COUNTS_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("n_rows", LongType(), False)]
@@ -152,7 +153,10 @@ def report_lists(
     )
     if persist:
         lists = ReportLists(
-            *[df.checkpoint(eager=True) for df in (lists.totals, lists.inventors, lists.companies, lists.countries, lists.yearly)]
+            *[
+                reliable_checkpoint(df)
+                for df in (lists.totals, lists.inventors, lists.companies, lists.countries, lists.yearly)
+            ]
         )
     return lists
 

@@ -28,3 +28,26 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf:
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def cluster_settings(total_cores: int, input_terabytes: float) -> dict[str, str]:
+    """Settings for a large cluster run, to pass to ``spark-submit --conf``.
+
+    Shuffle partitions start at about 2 per core or 1 per 256 MB of input,
+    whichever is larger; adaptive execution then merges small partitions
+    toward the advisory size and splits skewed join partitions. Input splits
+    stay at 256 MB so a task's data fits executor memory with room to spill.
+    """
+    by_size = int(input_terabytes * 1024 * 1024 / 256)
+    partitions = max(2 * total_cores, by_size)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -8,8 +8,8 @@
 
 from grantline.sources.feeds import FEEDS, Feed, read_feed, read_feed_tsv
 from grantline.sources.files import read_clean_csv, write_clean_csv, write_json_report
-from grantline.sources.tables import publish_table, write_lookup_layout, lookup
-from grantline.sources.workspace import shared_dir, work_path
+from grantline.sources.tables import publish_table, sql_over_tables, write_lookup_layout, lookup
+from grantline.sources.workspace import reliable_checkpoint, shared_dir, work_path
 
 __all__ = [
     "FEEDS",
@@ -20,6 +20,8 @@ __all__ = [
     "write_clean_csv",
     "write_json_report",
     "publish_table",
+    "sql_over_tables",
+    "reliable_checkpoint",
     "write_lookup_layout",
     "lookup",
     "shared_dir",

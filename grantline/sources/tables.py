@@ -27,6 +27,15 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def sql_over_tables(spark: SparkSession, text: str, **params) -> DataFrame:
+    """Run Spark SQL over the published tables with named parameters.
+
+    ``sql_over_tables(spark, "SELECT ... LIMIT :n", n=10)`` binds ``:n`` as a
+    typed literal, so values never become part of the SQL text.
+    """
+    return spark.sql(text, args=params) if params else spark.sql(text)
+
+
 def _bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 

@@ -249,3 +249,17 @@ def test_clean_job_rerun_replaces(spark, feeds, tmp_path):
     loaded = sorted(rows(jobs.load_clean_tables(spark, out, str(tmp_path / "tables"))))
     assert loaded == first
     assert spark.table("patents").count() == 5
+
+
+def test_sql_over_published_tables(spark, feeds, tmp_path):
+    from grantline.sources.tables import sql_over_tables
+
+    out = str(tmp_path / "clean")
+    jobs.clean_raw_feeds(spark, feeds, out)
+    jobs.load_clean_tables(spark, out, str(tmp_path / "tables"))
+    got = sql_over_tables(
+        spark,
+        "SELECT year, count(*) AS n FROM patents GROUP BY year ORDER BY year LIMIT :n",
+        n=2,
+    ).collect()
+    assert [tuple(r) for r in got] == [(2015, 2), (2016, 2)]
