@@ -27,12 +27,14 @@ class Cleaned:
         first_year: int = clean.FIRST_GRANT_YEAR,
         first_filing_year: int = clean.FIRST_FILING_YEAR,
         tokens: Sequence[str] = NULL_TOKENS,
+        scope: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.feed_dir = feed_dir
         self.first_year = first_year
         self.first_filing_year = first_filing_year
         self.tokens = tuple(tokens)
+        self._scope = scope
 
     def raw(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         return read_feed(self.spark, self.feed_dir, name, self.tokens, columns)
@@ -41,9 +43,18 @@ class Cleaned:
     def patents(self) -> DataFrame:
         return clean.clean_patents(self.raw("patents"), self.first_year)
 
+    @cached_property
+    def scope(self) -> DataFrame:
+        """The grants that scope every child feed (a ``patent_id`` column).
+
+        Defaults to the cleaned patents themselves; a job that cleans several
+        feeds passes the distinct in-scope ids, computed once.
+        """
+        return self._scope if self._scope is not None else self.patents.select("patent_id")
+
     @cached_property
     def inventors(self) -> DataFrame:
-        return clean.clean_inventors(self.raw("inventors"), self.patents, self.tokens)
+        return clean.clean_inventors(self.raw("inventors"), self.scope, self.tokens)
 
     @cached_property
     def inventor_links(self) -> DataFrame:
@@ -54,7 +65,7 @@ class Cleaned:
         read this instead of :attr:`inventors` and skip one shuffle of the
         largest feed.
         """
-        return clean.named_inventor_rows(self.raw("inventors"), self.patents, self.tokens)
+        return clean.named_inventor_rows(self.raw("inventors"), self.scope, self.tokens)
 
     @cached_property
     def locations(self) -> DataFrame:
@@ -62,15 +73,15 @@ class Cleaned:
 
     @cached_property
     def companies(self) -> DataFrame:
-        return clean.clean_companies(self.raw("assignees"), self.patents)
+        return clean.clean_companies(self.raw("assignees"), self.scope)
 
     @cached_property
     def applications(self) -> DataFrame:
-        return clean.clean_applications(self.raw("applications"), self.patents, self.first_filing_year)
+        return clean.clean_applications(self.raw("applications"), self.scope, self.first_filing_year)
 
     @cached_property
     def abstracts(self) -> DataFrame:
-        return clean.clean_abstracts(self.raw("abstracts"), self.patents)
+        return clean.clean_abstracts(self.raw("abstracts"), self.scope)
 
     @cached_property
     def relationships(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from grantline.operators import analytics, clean, reports
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
-from grantline.sources.tables import publish_table
+from grantline.sources.tables import publish_table, write_lookup_layout
 from grantline.sources.workspace import reliable_checkpoint
 
 TABLE_COUNTS_SCHEMA = StructType(
@@ -66,11 +66,14 @@ def clean_raw_feeds(
     ``relationships`` from the inventor and company tables as written. Returns
     ``table_name, n_rows`` for the tables written.
     """
-    c = Cleaned(spark, feed_dir, first_year, first_filing_year)
+    grants = Cleaned(spark, feed_dir, first_year, first_filing_year)
     out = out_dir.rstrip("/")
-    counts: list[tuple[str, int]] = []
+    counts: list[tuple[str, int]] = [("patents", _write_counted(grants.patents, f"{out}/patents", fmt))]
+    # The in-scope ids are computed once and kept in the checkpoint folder, so
+    # the four child feeds do not each re-read and re-filter the grant feed.
+    scope = reliable_checkpoint(clean.in_scope_ids(grants.patents))
+    c = Cleaned(spark, feed_dir, first_year, first_filing_year, scope=scope)
     stages = [
-        ("patents", c.patents),
         ("inventors", c.inventors),
         ("locations", c.locations),
         ("companies", c.companies),
@@ -104,10 +107,10 @@ def load_clean_tables(
         df = read_clean_table(spark, f"{src}/{name}", fmt)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        writer = observed.write.mode("overwrite")
         if name == "patents":
-            writer = writer.partitionBy("year")
-        writer.parquet(f"{dst}/{name}")
+            write_lookup_layout(observed, f"{dst}/{name}", "year", by_value=True)
+        else:
+            observed.write.mode("overwrite").parquet(f"{dst}/{name}")
         counts.append((name, int(obs.get["n"])))
         stored = spark.read.parquet(f"{dst}/{name}")
         publish_table(spark, name, stored.select(*df.columns))

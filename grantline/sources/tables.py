@@ -45,14 +45,20 @@ def write_lookup_layout(
     path: str,
     key: str,
     buckets: int = 64,
-    salts: int = 8,
+    salts: int | None = None,
     by_value: bool = False,
 ) -> None:
     """Replace ``path`` with ``df`` stored for lookups on ``key``.
 
     ``by_value`` partitions by the key's own values (right for a low-cardinality
     key such as ``year``); otherwise rows go to ``buckets`` hash buckets.
+    Each directory is written by up to ``salts`` tasks (by default one per 64
+    shuffle partitions, at least 8), which bounds both the size of one write
+    task and the number of files per directory.
     """
+    if salts is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        salts = max(8, partitions // 64)
     if by_value:
         part_cols = [key]
         out = df
