@@ -7,6 +7,8 @@ uninterrupted run: nothing is appended and no part of an old run survives.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +29,20 @@ TABLE_COUNTS_SCHEMA = StructType(
 TABLE_NAMES = ("patents", "applications", "inventors", "locations", "companies", "relationships")
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a small thread pool; results in order.
+
+    Each task submits its own Spark job; running them side by side keeps the
+    cluster busy while one job waits on its last tasks. An error in any task
+    is raised here.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
     """Write ``df`` (replacing ``path``) and return the rows written.
 
@@ -81,8 +97,10 @@ def clean_raw_feeds(
     ]
     if include_abstracts:
         stages.append(("abstracts", c.abstracts))
-    for name, df in stages:
-        counts.append((name, _write_counted(df, f"{out}/{name}", fmt)))
+    written = run_concurrently(
+        [lambda name=name, df=df: _write_counted(df, f"{out}/{name}", fmt) for name, df in stages]
+    )
+    counts.extend(zip([name for name, _ in stages], written))
     inventors = read_clean_table(spark, f"{out}/inventors", fmt)
     companies = read_clean_table(spark, f"{out}/companies", fmt)
     rel = clean.build_relationships(inventors, companies)
@@ -102,8 +120,8 @@ def load_clean_tables(
     """
     src = clean_dir.rstrip("/")
     dst = tables_dir.rstrip("/")
-    counts: list[tuple[str, int]] = []
-    for name in TABLE_NAMES:
+
+    def load(name: str) -> int:
         df = read_clean_table(spark, f"{src}/{name}", fmt)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
@@ -111,10 +129,13 @@ def load_clean_tables(
             write_lookup_layout(observed, f"{dst}/{name}", "year", by_value=True)
         else:
             observed.write.mode("overwrite").parquet(f"{dst}/{name}")
-        counts.append((name, int(obs.get["n"])))
-        stored = spark.read.parquet(f"{dst}/{name}")
-        publish_table(spark, name, stored.select(*df.columns))
-    return spark.createDataFrame(counts, TABLE_COUNTS_SCHEMA)
+        return int(obs.get["n"])
+
+    loaded = run_concurrently([lambda name=name: load(name) for name in TABLE_NAMES])
+    for name in TABLE_NAMES:
+        columns = read_clean_table(spark, f"{src}/{name}", fmt).columns
+        publish_table(spark, name, spark.read.parquet(f"{dst}/{name}").select(*columns))
+    return spark.createDataFrame(list(zip(TABLE_NAMES, loaded)), TABLE_COUNTS_SCHEMA)
 
 
 @dataclass
@@ -155,12 +176,8 @@ def report_lists(
         yearly=analytics.yearly_trends(patents),
     )
     if persist:
-        lists = ReportLists(
-            *[
-                reliable_checkpoint(df)
-                for df in (lists.totals, lists.inventors, lists.companies, lists.countries, lists.yearly)
-            ]
-        )
+        parts = (lists.totals, lists.inventors, lists.companies, lists.countries, lists.yearly)
+        lists = ReportLists(*run_concurrently([lambda df=df: reliable_checkpoint(df) for df in parts]))
     return lists
 
 
@@ -224,20 +241,24 @@ def build_reports(spark: SparkSession, out_dir: str) -> DataFrame:
         spark.table("companies"),
         persist=True,
     )
-    export_report_csvs(lists, out)
     summary = reports.summary_report(lists.totals, lists.inventors, lists.companies, lists.countries)
-    files.write_json_report(summary, f"{out}/summary_report.json")
-    files.write_clean_csv(
-        reports.chart_series(lists.inventors, lists.companies, lists.yearly),
-        f"{out}/chart_series.csv",
-        single_file=True,
-        order_by=["chart", "position"],
-    )
-    files.write_clean_csv(
-        reports.country_share(lists.countries),
-        f"{out}/country_share.csv",
-        single_file=True,
-        order_by=[F.col("patents").desc(), "country"],
+    run_concurrently(
+        [
+            lambda: export_report_csvs(lists, out),
+            lambda: files.write_json_report(summary, f"{out}/summary_report.json"),
+            lambda: files.write_clean_csv(
+                reports.chart_series(lists.inventors, lists.companies, lists.yearly),
+                f"{out}/chart_series.csv",
+                single_file=True,
+                order_by=["chart", "position"],
+            ),
+            lambda: files.write_clean_csv(
+                reports.country_share(lists.countries),
+                f"{out}/country_share.csv",
+                single_file=True,
+                order_by=[F.col("patents").desc(), "country"],
+            ),
+        ]
     )
     return reports.leaderboard_report(lists.totals, lists.inventors, lists.companies, lists.countries)
 

@@ -230,21 +230,22 @@ def stream_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three totals streams; return the headline totals from their tables."""
     base = _stream_dir(spark, "stream_summary_totals", data_dir)
     patents_src = FEEDS["patents"].path(data_dir)
-    _run(start_clean_patents(spark, patents_src, f"{base}/patents", f"{base}/_checkpoint_patents"))
     inventors = read_feed_stream(spark, FEEDS["inventors"].path(data_dir), "inventors")
-    _run(
-        start_distinct_linked_ids(
-            spark, inventors, "inventor_id", patents_src, f"{base}/inventor_ids", f"{base}/_checkpoint_inventors"
-        )
-    )
     owners = read_feed_stream(spark, FEEDS["assignees"].path(data_dir), "assignees").where(
         F.col("disambig_assignee_organization").isNotNull()
     )
-    _run(
+    # The three streams are independent; they run side by side.
+    running = [
+        start_clean_patents(spark, patents_src, f"{base}/patents", f"{base}/_checkpoint_patents"),
+        start_distinct_linked_ids(
+            spark, inventors, "inventor_id", patents_src, f"{base}/inventor_ids", f"{base}/_checkpoint_inventors"
+        ),
         start_distinct_linked_ids(
             spark, owners, "assignee_id", patents_src, f"{base}/company_ids", f"{base}/_checkpoint_companies"
-        )
-    )
+        ),
+    ]
+    for query in running:
+        _run(query)
     p = spark.read.parquet(f"{base}/patents").agg(F.count(F.lit(1)).alias("total_patents"))
     i = spark.read.parquet(f"{base}/inventor_ids").agg(F.count(F.lit(1)).alias("total_inventors"))
     c = spark.read.parquet(f"{base}/company_ids").agg(F.count(F.lit(1)).alias("total_companies"))
