@@ -195,3 +195,58 @@ def top_inventor_per_country(
     if n is not None:
         ordered = ordered.limit(n)
     return ordered.select("country", "name", PATENT_COUNT)
+
+
+def patents_by_type_and_year(patents: DataFrame) -> DataFrame:
+    """``year, patent_type, patents_granted``: grant rows per year and grant type."""
+    return (
+        patents.where(F.col("year").isNotNull())
+        .groupBy("year", "patent_type")
+        .agg(F.count(F.lit(1)).alias("patents_granted"))
+        .orderBy("year", F.col("patent_type").asc_nulls_first())
+    )
+
+
+def inventor_name_variants(inventors: DataFrame) -> DataFrame:
+    """``inventor_id, name, n_names, patent_count`` for ids seen with several names.
+
+    ``n_names`` counts the distinct non-NULL display names of one inventor id,
+    so a reviewer can check how one person's spellings were merged; ``name``
+    is the pinned display name. Both aggregates combine map-side.
+    """
+    counts = inventor_patent_counts(inventors)
+    names = (
+        inventors.where(F.col("name").isNotNull())
+        .select("inventor_id", "name")
+        .distinct()
+        .groupBy("inventor_id")
+        .agg(F.count(F.lit(1)).alias("n_names"))
+        .where(F.col("n_names") > 1)
+    )
+    joined = names.join(counts, on=names["inventor_id"].eqNullSafe(counts["inventor_id"]), how="inner")
+    return joined.select(
+        names["inventor_id"], counts["name"], F.col("n_names").cast("long"), counts[PATENT_COUNT]
+    )
+
+
+def company_inventor_countries(
+    companies: DataFrame, inventors: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """``assignee_id, name, country, patent_count``: where each company's grants were invented.
+
+    A grant counts once for each (company, inventor country) pair it links.
+    Both sides are reduced to distinct (patent, company) and (patent, country)
+    pairs before the join on ``patent_id``, so the join multiplies only the
+    few owners and countries of one grant; the count per pair then combines
+    map-side even for the largest owner.
+    """
+    owners = companies.select("patent_id", "assignee_id").distinct()
+    places = located_inventors(inventors, locations).select("patent_id", "country").distinct()
+    pairs = owners.join(places, on="patent_id", how="inner")
+    per_pair = pairs.groupBy("assignee_id", "country").agg(F.count(F.lit(1)).alias(PATENT_COUNT))
+    names = company_patent_counts(companies).select(
+        F.col("assignee_id").alias("owner_id"), F.col("name")
+    )
+    return per_pair.join(
+        names, on=per_pair["assignee_id"].eqNullSafe(names["owner_id"]), how="inner"
+    ).select("assignee_id", "name", "country", PATENT_COUNT)

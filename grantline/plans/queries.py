@@ -385,3 +385,22 @@ def approx_inventor_count_quantiles(spark: SparkSession, data_dir: str) -> DataF
     """Estimated deciles of grants per inventor."""
     counts = analytics.inventor_patent_counts(Cleaned(spark, data_dir).inventors)
     return approx.approx_count_quantiles(counts)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def patents_by_type_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grant rows per year and grant type."""
+    return analytics.patents_by_type_and_year(Cleaned(spark, data_dir).patents)
+
+
+def inventor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventor ids that carry more than one display name."""
+    return analytics.inventor_name_variants(Cleaned(spark, data_dir).inventor_links)
+
+
+def company_inventor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct grants per company and inventor country."""
+    c = Cleaned(spark, data_dir)
+    return analytics.company_inventor_countries(c.companies, c.inventor_links, c.locations)

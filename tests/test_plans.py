@@ -19,6 +19,7 @@ PLANNED = [
     "rejected_patent_rows", "rejected_application_rows", "relationship_null_sides",
     "leaderboard_report", "country_share", "chart_series", "approx_summary_totals",
     "approx_top_countries", "approx_top_companies", "approx_inventor_count_quantiles",
+    "patents_by_type_and_year", "inventor_name_variants", "company_inventor_countries",
 ]
 
 
