@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantline.functions.dates import year_at_least_prefilter
 from grantline.functions.nulls import NULL_TOKENS
 from grantline.operators import clean
 from grantline.sources.feeds import read_feed
@@ -36,12 +38,15 @@ class Cleaned:
         self.tokens = tuple(tokens)
         self._scope = scope
 
-    def raw(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        return read_feed(self.spark, self.feed_dir, name, self.tokens, columns)
+    def raw(
+        self, name: str, columns: Sequence[str] | None = None, raw_filter: Column | None = None
+    ) -> DataFrame:
+        return read_feed(self.spark, self.feed_dir, name, self.tokens, columns, raw_filter)
 
     @cached_property
     def patents(self) -> DataFrame:
-        return clean.clean_patents(self.raw("patents"), self.first_year)
+        early = year_at_least_prefilter(F.col("patent_date"), self.first_year)
+        return clean.clean_patents(self.raw("patents", raw_filter=early), self.first_year)
 
     @cached_property
     def scope(self) -> DataFrame:
@@ -77,7 +82,9 @@ class Cleaned:
 
     @cached_property
     def applications(self) -> DataFrame:
-        return clean.clean_applications(self.raw("applications"), self.scope, self.first_filing_year)
+        early = year_at_least_prefilter(F.col("filing_date"), self.first_filing_year)
+        raw = self.raw("applications", raw_filter=early)
+        return clean.clean_applications(raw, self.scope, self.first_filing_year)
 
     @cached_property
     def abstracts(self) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
@@ -92,15 +92,20 @@ def read_feed(
     name: str,
     tokens: Sequence[str] = NULL_TOKENS,
     columns: Sequence[str] | None = None,
+    raw_filter: Column | None = None,
 ) -> DataFrame:
     """Read feed ``name`` from ``feed_dir``: chosen columns, null-token rule applied.
 
     ``columns=None`` takes the columns the cleaning job uses; pass ``()`` for
     every column. Selecting before anything else lets the Parquet scan read
-    only those columns.
+    only those columns. ``raw_filter`` is a condition on the raw values,
+    applied before the null-token rule so that it reaches the Parquet reader
+    as a pushed filter.
     """
     feed = FEEDS[name]
     df = spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
+    if raw_filter is not None:
+        df = df.where(raw_filter)
     cols = feed.columns if columns is None else tuple(columns)
     if cols:
         df = df.select(*cols)
