@@ -120,13 +120,29 @@ def patent_details(
     """Grants joined to inventors, their countries and (left) to companies.
 
     Every combination of matching rows is a row. With ``n`` the rows are
-    sorted by all six columns (NULL first) and the first ``n`` kept; Spark
-    runs that as a per-partition top-n, never a full sort. Never count these
-    rows: they multiply inventors by companies.
+    sorted by all six columns (NULL first) and the first ``n`` kept. Rows are
+    sorted by ``patent_id`` first and every grant with a located inventor
+    gives at least one row, so the first ``n`` rows all belong to the ``n``
+    smallest such grant ids. Those ids are found on two narrow columns, and
+    only their grants are joined (a broadcast of at most ``n`` ids), instead
+    of building the whole inventor x company fan-out with titles. Never count
+    these rows: they multiply inventors by companies.
     """
     p = patents.select("patent_id", "patent_title", "year")
     i = inventors.select("patent_id", F.col("name").alias("inventor_name"), "location_id")
     c = companies.select("patent_id", F.col("name").alias("company_name"))
+    if n is not None:
+        located_ids = (
+            inventors.select("patent_id", "location_id")
+            .join(locations.select("location_id"), on="location_id", how="left_semi")
+            .join(p.select("patent_id"), on="patent_id", how="left_semi")
+            .select("patent_id")
+            .distinct()
+        )
+        first_ids = F.broadcast(located_ids.orderBy("patent_id").limit(n))
+        p = p.join(first_ids, on="patent_id", how="left_semi")
+        i = i.join(first_ids, on="patent_id", how="left_semi")
+        c = c.join(first_ids, on="patent_id", how="left_semi")
     joined = (
         p.join(i, on="patent_id", how="inner")
         .join(locations, on="location_id", how="inner")
