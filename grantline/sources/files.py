@@ -77,11 +77,14 @@ def read_clean_csv(
     )
 
 
-def write_json_report(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df``'s rows as JSON objects, one per line.
+def write_json_report(df: DataFrame, path: str, pretty: bool = True) -> None:
+    """Replace ``path`` with ``df``'s rows as JSON objects.
 
     NULL fields are written as ``null`` rather than dropped, and non-ASCII
-    text is kept as it is.
+    text is kept as it is. ``pretty`` indents each object for people to read
+    (read such files back with the ``multiLine`` JSON option); otherwise each
+    object is one line.
     """
-    body = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "pretty": "true" if pretty else "false"}
+    body = F.to_json(F.struct(*[F.col(c) for c in df.columns]), options)
     df.select(body.alias("value")).coalesce(1).write.mode("overwrite").text(path)
