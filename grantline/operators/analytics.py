@@ -266,3 +266,61 @@ def company_inventor_countries(
     return per_pair.join(
         names, on=per_pair["assignee_id"].eqNullSafe(names["owner_id"]), how="inner"
     ).select("assignee_id", "name", "country", PATENT_COUNT)
+
+
+def company_name_variants(companies: DataFrame) -> DataFrame:
+    """``assignee_id, name, n_names, patent_count`` for company ids seen with several names.
+
+    Organisation names are not normalised, so one owner may appear upper-cased,
+    without its final period or with a trailing blank; this lists the ids
+    where that happens, with the pinned name.
+    """
+    counts = company_patent_counts(companies)
+    names = (
+        companies.where(F.col("name").isNotNull())
+        .select("assignee_id", "name")
+        .distinct()
+        .groupBy("assignee_id")
+        .agg(F.count(F.lit(1)).alias("n_names"))
+        .where(F.col("n_names") > 1)
+    )
+    joined = names.join(counts, on=names["assignee_id"].eqNullSafe(counts["assignee_id"]), how="inner")
+    return joined.select(
+        names["assignee_id"], counts["name"], F.col("n_names").cast("long"), counts[PATENT_COUNT]
+    )
+
+
+LAG_QUANTILES = (0.1, 0.5, 0.9)
+
+
+def _calendar_date(text_col: str) -> F.Column:
+    """The date of ``YYYY-MM-DD`` text (a time suffix allowed); NULL when not a real day."""
+    return F.to_date(F.try_to_timestamp(F.substring(F.col(text_col), 1, 10), F.lit("yyyy-MM-dd")))
+
+
+def application_lag_by_year(
+    patents: DataFrame, applications: DataFrame, accuracy: int = 10000
+) -> DataFrame:
+    """``year, n_grants, lag_p10, lag_median, lag_p90``: days from filing to grant.
+
+    Per grant year, over grants whose grant and filing dates are both real
+    calendar days. The deciles are ``percentile_approx`` sketches (rank error
+    at most 1/``accuracy``), merged map-side, so a year holding many grants
+    never gathers its values in one task.
+    """
+    grants = patents.select("patent_id", "year", _calendar_date("patent_date").alias("granted")).distinct()
+    filed = applications.select("patent_id", _calendar_date("filing_date").alias("filed"))
+    lags = grants.join(filed, on="patent_id", how="inner").select(
+        "year", F.datediff("granted", "filed").alias("lag_days")
+    ).where(F.col("lag_days").isNotNull())
+    per_year = lags.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_grants"),
+        F.percentile_approx("lag_days", list(LAG_QUANTILES), accuracy).alias("q"),
+    )
+    return per_year.select(
+        "year",
+        F.col("n_grants").cast("long"),
+        F.col("q")[0].cast("long").alias("lag_p10"),
+        F.col("q")[1].cast("long").alias("lag_median"),
+        F.col("q")[2].cast("long").alias("lag_p90"),
+    ).orderBy("year")

@@ -404,3 +404,14 @@ def company_inventor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct grants per company and inventor country."""
     c = Cleaned(spark, data_dir)
     return analytics.company_inventor_countries(c.companies, c.inventor_links, c.locations)
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company ids that carry more than one organisation name."""
+    return analytics.company_name_variants(Cleaned(spark, data_dir).companies)
+
+
+def application_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of days from filing to grant, per grant year."""
+    c = Cleaned(spark, data_dir)
+    return analytics.application_lag_by_year(c.patents, c.applications)
