@@ -128,7 +128,7 @@ def rank_top(groups: DataFrame, key: str, n: int, buckets: int = 10) -> DataFram
     return out.withColumn("decile", ntile_of(F.col("position"), F.col("n_groups"), buckets))
 
 
-def inventor_ranking(counts: DataFrame, n: int | None = 20, buckets: int = 10) -> DataFrame:
+def inventor_ranking(counts: DataFrame, n: int = 20, buckets: int = 10) -> DataFrame:
     """``rank, dense_rank, decile, name, patent_count`` for the first ``n`` inventors.
 
     ``counts`` is the output of ``inventor_patent_counts``.
