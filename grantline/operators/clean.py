@@ -52,8 +52,12 @@ def scope_to_patents(child: DataFrame, patents: DataFrame) -> DataFrame:
     """Rows of ``child`` whose ``patent_id`` is a grant of ``patents``.
 
     A grant listed twice still keeps each child row once; NULL ids never match.
+    The id side is deduplicated first (combined map-side), so even a grant
+    whose repeated rows make up a large share of the feed is one row in the
+    join; adaptive execution can split a hot key only on the child side of a
+    semi join.
     """
-    return child.join(patents.select("patent_id"), on="patent_id", how="left_semi")
+    return child.join(in_scope_ids(patents), on="patent_id", how="left_semi")
 
 
 def clean_abstracts(raw_abstracts: DataFrame, patents: DataFrame) -> DataFrame:

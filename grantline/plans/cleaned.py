@@ -55,7 +55,7 @@ class Cleaned:
         Defaults to the cleaned patents themselves; a job that cleans several
         feeds passes the distinct in-scope ids, computed once.
         """
-        return self._scope if self._scope is not None else self.patents.select("patent_id")
+        return self._scope if self._scope is not None else clean.in_scope_ids(self.patents)
 
     @cached_property
     def inventors(self) -> DataFrame:
