@@ -171,15 +171,25 @@ def start_distinct_linked_ids(
     """Append each non-NULL ``id_column`` value once, as soon as it is linked to an in-scope grant.
 
     A stream-stream inner join pairs child rows with grant rows whichever
-    arrives first; the deduplication after it emits each id once.
+    arrives first; the deduplication after it emits each id once. Grant ids
+    and (grant, id) pairs are deduplicated before the join, so repeated rows
+    of one grant neither grow the join state nor multiply its output.
     """
-    grants = clean.clean_patents(
-        read_feed_stream(spark, patents_source, "patents", max_files_per_trigger=max_files_per_trigger),
-        first_year,
-    ).select(F.col("patent_id").alias("grant_id"))
+    grants = (
+        clean.clean_patents(
+            read_feed_stream(spark, patents_source, "patents", max_files_per_trigger=max_files_per_trigger),
+            first_year,
+        )
+        .select(F.col("patent_id").alias("grant_id"))
+        .dropDuplicates(["grant_id"])
+    )
+    pairs = (
+        child.where(F.col(id_column).isNotNull() & F.col("patent_id").isNotNull())
+        .select("patent_id", id_column)
+        .dropDuplicates(["patent_id", id_column])
+    )
     linked = (
-        child.where(F.col(id_column).isNotNull())
-        .join(grants, F.col("patent_id") == F.col("grant_id"), "inner")
+        pairs.join(grants, F.col("patent_id") == F.col("grant_id"), "inner")
         .select(id_column)
         .dropDuplicates([id_column])
     )
@@ -192,9 +202,14 @@ def start_distinct_linked_ids(
     return writer.start(table)
 
 
+# Bumped whenever a stream's plan changes: a checkpoint only resumes the plan
+# that wrote it, so a changed job starts in a new folder.
+STREAM_PLAN_VERSION = 2
+
+
 def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, job, tag)
+    return work_path(spark, job, f"v{STREAM_PLAN_VERSION}", tag)
 
 
 def stream_clean_patents(spark: SparkSession, data_dir: str) -> DataFrame:
