@@ -116,6 +116,7 @@ def patent_details(
     locations: DataFrame,
     companies: DataFrame,
     n: int | None = 20,
+    inventor_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Grants joined to inventors, their countries and (left) to companies.
 
@@ -125,15 +126,18 @@ def patent_details(
     gives at least one row, so the first ``n`` rows all belong to the ``n``
     smallest such grant ids. Those ids are found on two narrow columns, and
     only their grants are joined (a broadcast of at most ``n`` ids), instead
-    of building the whole inventor x company fan-out with titles. Never count
-    these rows: they multiply inventors by companies.
+    of building the whole inventor x company fan-out with titles.
+    ``inventor_rows`` may give the inventor rows before deduplication for
+    that id search (repeats do not change which ids exist). Never count these
+    rows: they multiply inventors by companies.
     """
     p = patents.select("patent_id", "patent_title", "year")
     i = inventors.select("patent_id", F.col("name").alias("inventor_name"), "location_id")
     c = companies.select("patent_id", F.col("name").alias("company_name"))
     if n is not None:
+        search = inventors if inventor_rows is None else inventor_rows
         located_ids = (
-            inventors.select("patent_id", "location_id")
+            search.select("patent_id", "location_id")
             .join(locations.select("location_id"), on="location_id", how="left_semi")
             .join(p.select("patent_id"), on="patent_id", how="left_semi")
             .select("patent_id")

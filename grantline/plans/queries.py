@@ -166,7 +166,9 @@ def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def patent_details(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` grant-inventor-country-company rows in column order."""
     c = Cleaned(spark, data_dir)
-    return analytics.patent_details(c.patents, c.inventors, c.locations, c.companies, n)
+    return analytics.patent_details(
+        c.patents, c.inventors, c.locations, c.companies, n, inventor_rows=c.inventor_links
+    )
 
 
 def patent_details_full(spark: SparkSession, data_dir: str) -> DataFrame:
