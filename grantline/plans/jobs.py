@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from grantline.functions.nulls import EMPTY_ONLY
 from grantline.operators import analytics, clean, reports
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
@@ -204,12 +205,13 @@ def read_report_csvs(spark: SparkSession, out_dir: str) -> DataFrame:
     """``report, position, label, value`` read back from the four CSV reports.
 
     Each report folder holds one part file written in list order, so the
-    position is the order of lines within that file.
+    position is the order of lines within that file. Only an empty field
+    reads as NULL: a label such as ``NA`` is a real name here.
     """
     out = out_dir.rstrip("/")
     parts = []
     for report in REPORT_FILES:
-        raw = files.read_clean_csv(spark, f"{out}/{report}", multi_line=True)
+        raw = files.read_clean_csv(spark, f"{out}/{report}", tokens=EMPTY_ONLY, multi_line=True)
         first, second = raw.columns[0], raw.columns[1]
         ordered = raw.withColumn("_line", F.monotonically_increasing_id())
         parts.append(

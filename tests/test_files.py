@@ -92,3 +92,23 @@ def test_report_csvs_read_back_in_order(spark):
     assert countries == sorted(countries, reverse=True)
     years = [int(lbl) for _, lbl, _ in sorted(reports["yearly_trends.csv"])]
     assert years == sorted(years)
+
+
+def test_report_labels_keep_token_like_names(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from grantline.plans import jobs
+
+    # Invented company names that look like missing-value markers.
+    lst = spark.createDataFrame(
+        [(1, "NA", 5), (2, "None", 4), (3, None, 3), (4, 'Q "R", S', 2)], "position int, name string, patent_count long"
+    )
+    countries = spark.createDataFrame([(1, "NA", 9)], "position int, country string, patent_count long")
+    yearly = spark.createDataFrame([(2020, 7)], "year int, patents_granted long")
+    totals = spark.createDataFrame([(1, 1, 1)], "total_patents long, total_inventors long, total_companies long")
+    out = str(tmp_path / "reports")
+    jobs.export_report_csvs(jobs.ReportLists(totals, lst, lst, countries, yearly), out)
+    back = jobs.read_report_csvs(spark, out).where(F.col("report") == "top_companies.csv").orderBy("position")
+    assert [(r.position, r.label, r.value) for r in back.collect()] == [
+        (1, "NA", 5), (2, "None", 4), (3, None, 3), (4, 'Q "R", S', 2)
+    ]
