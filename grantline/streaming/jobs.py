@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
 from grantline.operators import clean
 from grantline.sources.feeds import FEEDS
-from grantline.sources.workspace import work_path
+from grantline.sources.workspace import reliable_checkpoint, work_path
 
 
 def read_feed_stream(
@@ -102,6 +102,9 @@ def start_clean_inventors(
 ) -> StreamingQuery:
     """Append new distinct cleaned inventor rows, scoped by a fixed patents table.
 
+    ``patents`` needs only a ``patent_id`` column; pass a stored snapshot (for
+    example checkpointed distinct ids), since it is joined in every batch.
+
     A row equal to one already emitted, in this or any earlier batch, is not
     emitted again: the deduplication state remembers every row written.
     """
@@ -224,7 +227,9 @@ def stream_clean_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     from grantline.plans.cleaned import Cleaned
 
     base = _stream_dir(spark, "stream_clean_inventors", data_dir)
-    patents = Cleaned(spark, data_dir).patents
+    # The grant table is fixed for the run: snapshot its distinct ids once, so
+    # each micro-batch joins against stored ids instead of re-reading the feed.
+    patents = reliable_checkpoint(clean.in_scope_ids(Cleaned(spark, data_dir).patents))
     _run(
         start_clean_inventors(
             spark, FEEDS["inventors"].path(data_dir), patents, f"{base}/inventors", f"{base}/_checkpoint"
