@@ -103,7 +103,7 @@ def read_feed(
     as a pushed filter.
     """
     feed = FEEDS[name]
-    df = spark.read.schema(feed.schema).parquet(feed.path(feed_dir))
+    df = spark.read.schema(feed.schema_ddl).parquet(feed.path(feed_dir))
     if raw_filter is not None:
         df = df.where(raw_filter)
     cols = feed.columns if columns is None else tuple(columns)

@@ -44,7 +44,7 @@ def read_feed_stream(
     The feed's fixed schema is used, columns are chosen by name and the
     null-token rule is applied, as in the batch reader.
     """
-    reader = spark.readStream.schema(FEEDS[name].schema)
+    reader = spark.readStream.schema(FEEDS[name].schema_ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, file_name = _split_source(spark, source)
