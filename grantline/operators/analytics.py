@@ -328,3 +328,43 @@ def application_lag_by_year(
         F.col("q")[1].cast("long").alias("lag_median"),
         F.col("q")[2].cast("long").alias("lag_p90"),
     ).orderBy("year")
+
+
+def inventor_moves(inventors: DataFrame, locations: DataFrame) -> DataFrame:
+    """``inventor_id, country, patent_count, n_countries, assigned``: inventors in several countries.
+
+    One row per (inventor id, country) for ids whose located rows fall in more
+    than one country, with the distinct grants in that country. ``assigned``
+    marks the country the one-country rule of :func:`country_leaders` credits
+    with all of the inventor's grants. All steps are aggregates and joins on
+    the inventor id; no window spans an inventor's rows.
+    """
+    located = located_inventors(inventors, locations)
+    per_country = (
+        located.select("inventor_id", "country", "patent_id")
+        .distinct()
+        .groupBy("inventor_id", "country")
+        .agg(F.count(F.lit(1)).alias(PATENT_COUNT))
+    )
+    spread = (
+        per_country.groupBy("inventor_id")
+        .agg(F.count(F.lit(1)).alias("n_countries"))
+        .where(F.col("n_countries") > 1)
+        .select(F.col("inventor_id").alias("spread_id"), "n_countries")
+    )
+    pinned = located.groupBy("inventor_id", "patent_id").agg(
+        F.min(F.struct(F.col("name").isNotNull().alias("has_name"), "name", "country")).alias("n")
+    ).groupBy("inventor_id").agg(
+        F.min(F.struct("patent_id", F.col("n.has_name").alias("has_name"), F.col("n.name").alias("name"),
+                       F.col("n.country").alias("country"))).alias("first")
+    ).select(F.col("inventor_id").alias("pinned_id"), F.col("first.country").alias("assigned_country"))
+    moved = per_country.join(spread, on=F.col("inventor_id").eqNullSafe(F.col("spread_id")), how="inner")
+    moved = moved.select("inventor_id", "country", PATENT_COUNT, F.col("n_countries").cast("long"))
+    out = moved.join(pinned, on=F.col("inventor_id").eqNullSafe(F.col("pinned_id")), how="inner")
+    return out.select(
+        "inventor_id",
+        "country",
+        F.col(PATENT_COUNT),
+        "n_countries",
+        (F.col("country") == F.col("assigned_country")).alias("assigned"),
+    )

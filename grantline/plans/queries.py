@@ -417,3 +417,9 @@ def application_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles of days from filing to grant, per grant year."""
     c = Cleaned(spark, data_dir)
     return analytics.application_lag_by_year(c.patents, c.applications)
+
+
+def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventors located in several countries, with grants per country."""
+    c = Cleaned(spark, data_dir)
+    return analytics.inventor_moves(c.inventor_links, c.locations)
