@@ -71,6 +71,20 @@ def _count_levels(groups: DataFrame) -> DataFrame:
     )
 
 
+def _shared_prefix_length(groups: DataFrame, key: str) -> int:
+    """Length of the common prefix of the smallest and largest non-NULL id."""
+    ends = groups.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    lo, hi = (ends["lo"], ends["hi"]) if ends is not None else (None, None)
+    if lo is None or hi is None:
+        return 0
+    n = 0
+    for a, b in zip(lo, hi):
+        if a != b:
+            break
+        n += 1
+    return n
+
+
 def rank_groups(
     groups: DataFrame,
     key: str,
@@ -80,10 +94,16 @@ def rank_groups(
     """Add ``position``, ``rank``, ``dense_rank`` and ``decile`` to every group.
 
     ``groups`` has one row per ``key`` value (NULL allowed once) and a
-    ``patent_count`` column.
+    ``patent_count`` column. Every id lies between the smallest and the
+    largest id, so all ids share their common prefix; the block takes
+    ``prefix_chars`` characters past it, which keeps blocks small even when
+    all ids start alike (``inv-000...``). Finding that prefix reads two
+    values.
     """
+    shared = _shared_prefix_length(groups, key)
     # "0" for the NULL id, else "1" + prefix: ordering stays NULL first.
-    block = F.coalesce(F.concat(F.lit("1"), F.substring(F.col(key), 1, prefix_chars)), F.lit("0"))
+    head = F.substring(F.col(key), 1, shared + prefix_chars)
+    block = F.coalesce(F.concat(F.lit("1"), head), F.lit("0"))
     keyed = groups.withColumn("block", block)
     levels = _count_levels(groups)
     blocks = keyed.groupBy(PATENT_COUNT, "block").agg(F.count(F.lit(1)).alias("n_block"))

@@ -24,11 +24,11 @@ def brute_force(df):
     )
 
 
-def groups(spark, n, seed, prefix_heavy=False):
+def groups(spark, n, seed, prefix_heavy=False, shared_prefix=""):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
-        ident = (f"aaaa{i:05d}" if prefix_heavy and i % 2 else f"{rnd.getrandbits(32):08x}-{i}")
+        ident = shared_prefix + (f"aaaa{i:05d}" if prefix_heavy and i % 2 else f"{rnd.getrandbits(32):08x}-{i}")
         rows.append((ident, f"name {i}", rnd.choice([1, 1, 1, 2, 2, 3, 5, 8, 13])))
     rows.append((None, None, 2))
     return spark.createDataFrame(rows, "inventor_id string, name string, patent_count long")
@@ -42,6 +42,13 @@ def test_full_ranking_matches_windows(spark, n, seed, heavy):
     assert got == want
 
 
+def test_full_ranking_with_shared_id_prefix(spark):
+    df = groups(spark, 700, 9, shared_prefix="inventor-0000-")
+    got = sorted(map(tuple, ranking.inventor_ranking_full(df, prefix_chars=2).collect()), key=repr)
+    want = sorted(map(tuple, brute_force(df).collect()), key=repr)
+    assert got == want
+
+
 @pytest.mark.parametrize("n", [0, 6, 22, 499])
 def test_top_ranking_matches_windows(spark, n):
     df = groups(spark, n, n + 11)
