@@ -26,8 +26,16 @@ TABLE_COUNTS_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("n_rows", LongType(), False)]
 )
 
-# Cleaned tables in the order the load job publishes them.
-TABLE_NAMES = ("patents", "applications", "inventors", "locations", "companies", "relationships")
+# Cleaned tables in the order the load job publishes them, with their columns.
+TABLE_COLUMNS = {
+    "patents": clean.PATENT_COLUMNS,
+    "applications": clean.APPLICATION_COLUMNS,
+    "inventors": clean.INVENTOR_COLUMNS,
+    "locations": clean.LOCATION_COLUMNS,
+    "companies": clean.COMPANY_COLUMNS,
+    "relationships": clean.RELATIONSHIP_COLUMNS,
+}
+TABLE_NAMES = tuple(TABLE_COLUMNS)
 
 
 def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
@@ -48,7 +56,8 @@ def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
     """Write ``df`` (replacing ``path``) and return the rows written.
 
     The count is observed while the rows are written, so no second pass over
-    the output is needed.
+    the (text) output is needed. The observation sits directly under the
+    write, in the final stage, whose task results Spark applies once.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
@@ -122,20 +131,21 @@ def load_clean_tables(
     src = clean_dir.rstrip("/")
     dst = tables_dir.rstrip("/")
 
-    def load(name: str) -> int:
-        df = read_clean_table(spark, f"{src}/{name}", fmt)
-        obs = Observation()
-        observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    def load(name: str) -> None:
+        df = read_clean_table(spark, f"{src}/{name}", fmt).select(*TABLE_COLUMNS[name])
         if name == "patents":
-            write_lookup_layout(observed, f"{dst}/{name}", "year", by_value=True)
+            write_lookup_layout(df, f"{dst}/{name}", "year", by_value=True)
         else:
-            observed.write.mode("overwrite").parquet(f"{dst}/{name}")
-        return int(obs.get["n"])
+            df.write.mode("overwrite").parquet(f"{dst}/{name}")
 
-    loaded = run_concurrently([lambda name=name: load(name) for name in TABLE_NAMES])
+    run_concurrently([lambda name=name: load(name) for name in TABLE_NAMES])
+    loaded = []
     for name in TABLE_NAMES:
-        columns = read_clean_table(spark, f"{src}/{name}", fmt).columns
-        publish_table(spark, name, spark.read.parquet(f"{dst}/{name}").select(*columns))
+        stored = spark.read.parquet(f"{dst}/{name}").select(*TABLE_COLUMNS[name])
+        publish_table(spark, name, stored)
+        # Parquet row counts come from file footers; counting the stored table
+        # is exact even when a write stage was retried.
+        loaded.append(stored.count())
     return spark.createDataFrame(list(zip(TABLE_NAMES, loaded)), TABLE_COUNTS_SCHEMA)
 
 
