@@ -74,3 +74,13 @@ def test_display_name(spark):
     assert got == ["Ann Lee", "Roe", "Zoe  Day", None, None, None, "Bo   Kim"]
     kept = [r.n for r in df.select(display_name(F.col("f"), F.col("l"), EMPTY_ONLY).alias("n")).collect()]
     assert kept == ["Ann Lee", "Roe", "Zoe  Day", None, "None", "NA", "Bo   Kim"]
+
+
+def test_cluster_settings_scale_with_input():
+    from grantline.session import cluster_settings
+
+    small = cluster_settings(total_cores=64, input_terabytes=0.01)
+    large = cluster_settings(total_cores=8000, input_terabytes=100)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 * 1024 // 256
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
