@@ -2,6 +2,7 @@
 
 Commands:
 
+* ``convert TSV FEEDS``             - convert headed TSV feeds into the Parquet feed folder.
 * ``clean FEEDS OUT [--abstracts]`` - write the cleaned tables below OUT.
 * ``load CLEAN TABLES``            - publish cleaned tables stored as Parquet below TABLES.
 * ``refresh FEEDS OUT``            - clean, load and write every report below OUT.
@@ -16,6 +17,7 @@ import sys
 from grantline.plans import jobs
 from grantline.plans import queries as named
 from grantline.session import local_session
+from grantline.sources.feeds import convert_tsv_feeds
 from grantline.streaming import jobs as streaming
 
 
@@ -23,6 +25,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="grantline", description=__doc__.splitlines()[0])
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
     sub = parser.add_subparsers(dest="command", required=True)
+    cv = sub.add_parser("convert")
+    cv.add_argument("tsv")
+    cv.add_argument("feeds")
     c = sub.add_parser("clean")
     c.add_argument("feeds")
     c.add_argument("out")
@@ -40,7 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = local_session(args.cores)
-    if args.command == "clean":
+    if args.command == "convert":
+        for name, path in convert_tsv_feeds(spark, args.tsv, args.feeds).items():
+            print(name, path)
+    elif args.command == "clean":
         jobs.clean_raw_feeds(spark, args.feeds, args.out, include_abstracts=args.abstracts).show()
     elif args.command == "load":
         jobs.load_clean_tables(spark, args.clean, args.tables).show()

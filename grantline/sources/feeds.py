@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
@@ -115,13 +116,14 @@ def read_feed(
 def read_feed_tsv(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None,
     tokens: Sequence[str] = NULL_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed tab-separated feed file, all values as text.
 
-    Columns are picked by header name. Double quotes enclose fields holding a
+    Columns are picked by header name (``None`` keeps every column). Double
+    quotes enclose fields holding a
     tab, newline or quote, with inner quotes doubled; backslashes are plain
     text. ``multi_line`` allows quoted newlines (titles and abstracts have
     them) at the cost of reading each file in one task, so convert such feeds
@@ -137,4 +139,45 @@ def read_feed_tsv(
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return apply_null_tokens(df.select(*columns), tokens)
+    if columns is not None:
+        df = df.select(*columns)
+    return apply_null_tokens(df, tokens)
+
+
+# Feeds whose text fields may hold quoted newlines (titles, abstracts).
+MULTI_LINE_FEEDS = ("patents", "abstracts")
+
+
+def convert_tsv_feeds(
+    spark: SparkSession,
+    tsv_dir: str,
+    feed_dir: str,
+    file_names: dict[str, str] | None = None,
+    names: Sequence[str] | None = None,
+) -> dict[str, str]:
+    """Convert headed TSV feeds into the Parquet feed folder the jobs read.
+
+    Each feed ``<table>.tsv`` (or the file named in ``file_names``, keyed by
+    feed name; bulk downloads call three of them ``*_disambiguated.tsv``) is
+    read by header name, every value as text, and written to
+    ``<feed_dir>/<table>.parquet`` with the feed's column types (``try_cast``,
+    so an unreadable number becomes NULL rather than failing the job).
+    Missing-value tokens are kept as written; the cleaning jobs apply them.
+    Columns absent from a file are absent from its Parquet dataset and read
+    back as NULL. Returns feed name -> written path.
+    """
+    file_names = file_names or {}
+    written = {}
+    for name in names or tuple(FEEDS):
+        feed = FEEDS[name]
+        src = f"{tsv_dir.rstrip('/')}/{file_names.get(name, feed.table + '.tsv')}"
+        raw = read_feed_tsv(spark, src, None, tokens=(), multi_line=name in MULTI_LINE_FEEDS)
+        typed = [
+            F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in feed.schema.fields
+            if f.name in raw.columns
+        ]
+        dst = feed.path(feed_dir)
+        raw.select(*typed).write.mode("overwrite").parquet(dst)
+        written[name] = dst
+    return written

@@ -112,3 +112,28 @@ def test_report_labels_keep_token_like_names(spark, tmp_path):
     assert [(r.position, r.label, r.value) for r in back.collect()] == [
         (1, "NA", 5), (2, "None", 4), (3, None, 3), (4, 'Q "R", S', 2)
     ]
+
+
+def test_convert_tsv_feeds_round_trip(spark, tmp_path):
+    from grantline.plans import queries as named
+    from grantline.sources.feeds import FEEDS, convert_tsv_feeds
+    from tests.conftest import data_dir
+
+    feeds = data_dir("odd")
+    tsv_dir = tmp_path / "tsv"
+    tsv_dir.mkdir()
+    for feed in FEEDS.values():
+        table = spark.read.parquet(feed.path(feeds)).toPandas()
+        with open(tsv_dir / f"{feed.table}.tsv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\t".join(table.columns) + "\n")
+            for rec in table.itertuples(index=False):
+                fh.write("\t".join(_tsv_field(None if v is None or v != v else str(v)) for v in rec) + "\n")
+    out = str(tmp_path / "parquet")
+    convert_tsv_feeds(spark, str(tsv_dir), out)
+    for feed in FEEDS.values():
+        assert spark.read.parquet(feed.path(out)).dtypes == spark.read.parquet(feed.path(feeds)).dtypes
+    for name in ("clean_patents", "clean_inventors", "clean_locations", "clean_companies",
+                 "clean_applications", "summary_totals", "key_audit_raw", "rejected_patent_rows"):
+        a = sorted(map(tuple, getattr(named, name)(spark, out).collect()), key=repr)
+        b = sorted(map(tuple, getattr(named, name)(spark, feeds).collect()), key=repr)
+        assert a == b, name
