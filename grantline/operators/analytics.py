@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantline.operators.rows import side_by_side
+
 PATENT_COUNT = "patent_count"
 
 
@@ -88,13 +90,13 @@ def top_countries(inventors: DataFrame, locations: DataFrame, n: int | None = 20
 def summary_totals(patents: DataFrame, inventors: DataFrame, companies: DataFrame) -> DataFrame:
     """One row: grant rows, distinct inventor ids and distinct company ids.
 
-    Each total is a global aggregate (one row), so the three combine with a
-    cross join of single rows.
+    Each total is a global aggregate (one row); the three rows are combined
+    side by side without a join.
     """
     p = patents.agg(F.count(F.lit(1)).alias("total_patents"))
     i = inventors.agg(F.countDistinct("inventor_id").alias("total_inventors"))
     c = companies.agg(F.countDistinct("assignee_id").alias("total_companies"))
-    return p.crossJoin(i).crossJoin(c)
+    return side_by_side(p, i, c)
 
 
 def yearly_trends(patents: DataFrame) -> DataFrame:

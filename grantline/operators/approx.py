@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantline.operators.analytics import PATENT_COUNT, located_inventors, ranked
+from grantline.operators.rows import side_by_side
 
 RELATIVE_SD = 0.01
 
@@ -21,7 +22,7 @@ def approx_summary_totals(patents: DataFrame, inventors: DataFrame, companies: D
     p = patents.agg(F.count(F.lit(1)).alias("total_patents"))
     i = inventors.agg(F.approx_count_distinct("inventor_id", RELATIVE_SD).cast("long").alias("total_inventors"))
     c = companies.agg(F.approx_count_distinct("assignee_id", RELATIVE_SD).cast("long").alias("total_companies"))
-    return p.crossJoin(i).crossJoin(c)
+    return side_by_side(p, i, c)
 
 
 def approx_top_countries(inventors: DataFrame, locations: DataFrame, n: int = 20) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantline.functions.dates import leading_year
 from grantline.operators.clean import FIRST_FILING_YEAR, FIRST_GRANT_YEAR
+from grantline.operators.rows import side_by_side
 
 
 def _row_count(df: DataFrame, alias: str) -> DataFrame:
@@ -24,9 +25,9 @@ def stage_row_counts(stages: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataF
     parts = []
     for name, (rows_in, rows_out) in stages.items():
         parts.append(
-            _row_count(rows_in, "rows_in")
-            .crossJoin(_row_count(rows_out, "rows_out"))
-            .select(F.lit(name).alias("table_name"), "rows_in", "rows_out")
+            side_by_side(_row_count(rows_in, "rows_in"), _row_count(rows_out, "rows_out")).select(
+                F.lit(name).alias("table_name"), "rows_in", "rows_out"
+            )
         )
     out = parts[0]
     for p in parts[1:]:

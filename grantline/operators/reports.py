@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grantline.functions.formatting import percent_label, thousands
 from grantline.operators.analytics import PATENT_COUNT
+from grantline.operators.rows import side_by_side
 
 REPORT_SIZE = 10
 
@@ -126,13 +127,13 @@ def summary_report(
     The arrays are built by ``collect_list`` over at most ten rows each and
     sorted by rank; an empty list gives an empty array.
     """
-    return (
+    return side_by_side(
         totals.select(
             F.col("total_patents").cast("long"),
             F.col("total_inventors").cast("long"),
             F.col("total_companies").cast("long"),
-        )
-        .crossJoin(_ranked_array(inventors, "name", "top_inventors"))
-        .crossJoin(_ranked_array(companies, "name", "top_companies"))
-        .crossJoin(_ranked_array(countries, "country", "top_countries"))
+        ),
+        _ranked_array(inventors, "name", "top_inventors"),
+        _ranked_array(companies, "name", "top_companies"),
+        _ranked_array(countries, "country", "top_countries"),
     )

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
 from grantline.operators import clean
+from grantline.operators.rows import side_by_side
 from grantline.sources.feeds import FEEDS
 from grantline.sources.workspace import reliable_checkpoint, work_path
 
@@ -269,7 +270,7 @@ def stream_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     p = spark.read.parquet(f"{base}/patents").agg(F.count(F.lit(1)).alias("total_patents"))
     i = spark.read.parquet(f"{base}/inventor_ids").agg(F.count(F.lit(1)).alias("total_inventors"))
     c = spark.read.parquet(f"{base}/company_ids").agg(F.count(F.lit(1)).alias("total_companies"))
-    return p.crossJoin(i).crossJoin(c)
+    return side_by_side(p, i, c)
 
 
 __all__ = [

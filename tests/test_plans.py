@@ -29,9 +29,10 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", PLANNED)
-def test_no_python_in_plans(spark, name):
+def test_no_python_or_pairwise_joins_in_plans(spark, name):
     plan = plan_of(getattr(q, name)(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize("name", ["top_inventors", "top_companies", "top_countries", "patent_details"])
