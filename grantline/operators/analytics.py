@@ -370,3 +370,35 @@ def inventor_moves(inventors: DataFrame, locations: DataFrame) -> DataFrame:
         "n_countries",
         (F.col("country") == F.col("assigned_country")).alias("assigned"),
     )
+
+
+def country_share_by_year(
+    patents: DataFrame, inventors: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """``year, country, patent_count, year_patents, share_pct`` of located grants.
+
+    ``patent_count`` is the distinct grants of the year with an inventor in the
+    country; ``year_patents`` the distinct grants of the year with any located
+    inventor, so shares of one year sum to 100 or more (a grant counts in each
+    of its countries). Both counts are aggregates over distinct (year,
+    country, patent) and (year, patent) pairs, combined map-side.
+    """
+    years = patents.select("patent_id", "year").where(F.col("year").isNotNull()).distinct()
+    places = located_inventors(inventors, locations).select("patent_id", "country").distinct()
+    triples = places.join(years, on="patent_id", how="inner")
+    per_country = triples.groupBy("year", "country").agg(F.count(F.lit(1)).alias(PATENT_COUNT))
+    per_year = (
+        triples.select("year", "patent_id")
+        .distinct()
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("year_patents"))
+        .select(F.col("year").alias("y"), "year_patents")
+    )
+    out = per_country.join(per_year, on=F.col("year") == F.col("y"), how="inner")
+    return out.select(
+        "year",
+        "country",
+        F.col(PATENT_COUNT),
+        F.col("year_patents"),
+        (F.lit(100.0) * F.col(PATENT_COUNT) / F.col("year_patents")).alias("share_pct"),
+    )

@@ -423,3 +423,9 @@ def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventors located in several countries, with grants per country."""
     c = Cleaned(spark, data_dir)
     return analytics.inventor_moves(c.inventor_links, c.locations)
+
+
+def country_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inventor country's share of the located grants of every year."""
+    c = Cleaned(spark, data_dir)
+    return analytics.country_share_by_year(c.patents, c.inventor_links, c.locations)

@@ -20,7 +20,7 @@ PLANNED = [
     "leaderboard_report", "country_share", "chart_series", "approx_summary_totals",
     "approx_top_countries", "approx_top_companies", "approx_inventor_count_quantiles",
     "patents_by_type_and_year", "inventor_name_variants", "company_inventor_countries",
-    "company_name_variants", "application_lag_by_year", "inventor_moves",
+    "company_name_variants", "application_lag_by_year", "inventor_moves", "country_share_by_year",
 ]
 
 
