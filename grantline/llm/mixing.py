@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantline.llm.skew import join_salted
 from grantline.sources.workspace import reliable_checkpoint
 
 BUCKET_BITS = 12
@@ -57,7 +58,7 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     found = budgets.select("rank", "budget", F.lit(0).cast("long").alias("below"))
     for level in range(LEVELS):
         shift = BUCKET_BITS * (LEVELS - 1 - level)
-        inside = rows.join(found, "rank").where(F.shiftright("h", shift + BUCKET_BITS) == F.col("below"))
+        inside = join_salted(rows, found, "rank", "h").where(F.shiftright("h", shift + BUCKET_BITS) == F.col("below"))
         histogram = inside.groupBy("rank", F.shiftright("h", shift).alias("bucket")).agg(
             F.sum("size").alias("words"), F.first("budget").alias("budget")
         )
@@ -121,13 +122,13 @@ def mix_sources(
         left = reliable_checkpoint(
             budgets.join(used, "rank", "left").select("rank", (F.col("rest") - F.coalesce("used", F.lit(0))).alias("budget"))
         )
-        fits = rows.join(left, "rank").where("NOT more AND size > 0 AND size <= budget").drop("budget")
-        limits = _thresholds(fits, left)
+        fits = join_salted(rows, left, "rank", "h").where("NOT more AND size > 0 AND size <= budget").drop("budget")
+        limits = reliable_checkpoint(left.join(_thresholds(fits, left), "rank"))
         take = F.col("more") | ((F.col("size") <= F.col("budget")) & (F.col("h") < F.col("below")))
         rows = reliable_checkpoint(
-            rows.join(left.join(limits, "rank"), "rank").select("key", "size", "h", "rank", take.alias("more"))
+            join_salted(rows, limits, "rank", "h").select("key", "size", "h", "rank", take.alias("more"))
         )
-    return rows.join(targets, "rank").select(
+    return join_salted(rows, targets, "rank", "h").select(
         F.col("key").alias(key),
         "size",
         "source_size",

@@ -7,8 +7,12 @@ from that folder whole, and returns the operator's result for every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantline.llm.mixing import mix_sources
+from grantline.llm.pieces import decode_pieces, encode_pieces
+from grantline.llm.quality import quality_verdicts
+from grantline.llm.secrets import scan_secrets
 from grantline.llm.simhash import simhash_groups
 
 
@@ -24,3 +28,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash_groups(_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, base rules and outlier verdict of each document."""
+    return quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def with_pieces(docs: DataFrame) -> DataFrame:
+    """Sampled piece ids of each document, their number, and whether they decode to the same text."""
+    encoded = docs.select("doc_id", "text", encode_pieces(F.col("doc_id"), F.col("text")).alias("pieces"))
+    return encoded.select(
+        "doc_id",
+        "pieces",
+        F.coalesce(F.array_size("pieces"), F.lit(0)).alias("n_pieces"),
+        decode_pieces(F.col("pieces")).eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`with_pieces` of all documents."""
+    return with_pieces(_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret candidate of the documents with its score."""
+    return scan_secrets(_table(spark, data_dir, "documents"))
