@@ -14,6 +14,8 @@ from grantline.llm.pieces import decode_pieces, encode_pieces
 from grantline.llm.quality import quality_verdicts
 from grantline.llm.secrets import scan_secrets
 from grantline.llm.simhash import simhash_groups
+from grantline.llm.toxicity import score_toxicity
+from grantline.llm.vectors import vector_links
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,18 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret candidate of the documents with its score."""
     return scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every vector."""
+    return vector_links(_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels by a hash of the document id."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    labelled = docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").select("text", "label")
+    scored = score_toxicity(docs, labelled)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "segments")
