@@ -6,16 +6,21 @@ from that folder whole, and returns the operator's result for every row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.llm.mixing import mix_sources
+from grantline.llm.pages import extract_pages
 from grantline.llm.pieces import decode_pieces, encode_pieces
 from grantline.llm.quality import quality_verdicts
 from grantline.llm.secrets import scan_secrets
 from grantline.llm.simhash import simhash_groups
+from grantline.llm.token_files import read_token_files, write_token_files
 from grantline.llm.toxicity import score_toxicity
 from grantline.llm.vectors import vector_links
+from grantline.sources.workspace import work_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +76,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").select("text", "label")
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "segments")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from newly written token files."""
+    folder = work_path(spark, "token_files", uuid.uuid4().hex)
+    write_token_files(_table(spark, data_dir, "documents"), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(_table(spark, data_dir, "pages"))
