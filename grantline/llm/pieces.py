@@ -24,7 +24,7 @@ SPACE = "▁"
 #: Extra cost of writing a character as bytes, so that pieces are preferred.
 BYTE_COST = 10.0
 #: Characters handled at once, in whole words.
-WINDOW = 1 << 19
+WINDOW = 1 << 17
 
 
 def default_model() -> str:
@@ -263,8 +263,8 @@ def encode_batch(table: PieceTable, texts: list[str], seeds: np.ndarray) -> tupl
 
 
 def _lists(ids: np.ndarray, counts: np.ndarray, missing: np.ndarray) -> pa.Array:
-    offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32), mask=np.append(missing, False))
-    return pa.ListArray.from_arrays(offsets, pa.array(ids))
+    offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(ids), mask=pa.array(missing))
 
 
 def encode_pieces(key: Column, text: Column, model: str | None = None, smoothing: float = 0.5, seed: int = 1) -> Column:
@@ -283,7 +283,7 @@ def encode_pieces(key: Column, text: Column, model: str | None = None, smoothing
         parts, at = [], 0
         while at < len(texts):  # few enough texts at once that their characters fit in memory
             end, size = at, 0
-            while end < len(texts) and (end == at or size < 1 << 21):
+            while end < len(texts) and (end == at or size < 4 * WINDOW):
                 size += len(texts[end].as_py() or "")
                 end += 1
             some = texts[at:end]

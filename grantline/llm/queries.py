@@ -72,9 +72,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels by a hash of the document id."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = _table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
-    labelled = docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").select("text", "label")
-    scored = score_toxicity(docs, labelled)
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "segments")
 
 

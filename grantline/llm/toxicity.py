@@ -132,7 +132,7 @@ def _evidence(scale: float) -> list[Column]:
 
 def score_toxicity(
     docs: DataFrame,
-    labelled: DataFrame,
+    labels: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     threshold: float = 0.7,
@@ -140,18 +140,19 @@ def score_toxicity(
 ) -> DataFrame:
     """``(key, score, predicted, segments)`` for every row of ``docs``.
 
-    ``labelled(text, label)`` are the texts to learn from. Word scores count
-    all of them; the few weights of the calibration are fitted to at most
+    ``labels(key, label)`` marks the rows to learn from with 1 or 0. Word scores
+    count all of them; the few weights of the calibration are fitted to at most
     ``most_fitted``, chosen by hash. NULL and empty texts have no segments and
     get the score of such texts. Without labels of both kinds every score is 0.
     """
-    scores = word_scores(labelled, text)
+    labels = labels.select(key, "label").where(F.col("label").isin(0, 1))
+    scores = word_scores(docs.select(key, text).join(labels, key), text)
     found = reliable_checkpoint(toxic_segments(docs, scores, key, text))
-    sample = labelled.withColumn("_order", F.xxhash64(text)).orderBy("_order").limit(most_fitted)
-    known = toxic_segments(sample, scores, "label", text)
-    harmless = known.where("key = 0").agg(F.stddev_pop(F.array_max(F.transform("segments", lambda s: s["score"])))).first()[0]
+    known = found.join(labels.withColumnRenamed(key, "key"), "key")
+    harmless = known.where("label = 0").agg(F.stddev_pop(F.array_max(F.transform("segments", lambda s: s["score"])))).first()[0]
     scale = max((harmless or 0.0) * np.sqrt(6) / np.pi, 0.5)  # a Gumbel law's scale from its spread
-    fit = np.array(known.select("key", *_evidence(scale)).collect(), dtype=float).reshape(-1, 4)
+    sample = known.select("label", *_evidence(scale)).orderBy(F.xxhash64("key")).limit(most_fitted)
+    fit = np.array(sample.collect(), dtype=float).reshape(-1, 4)
     if not scores or len(set(fit[:, 0])) < 2:
         score = F.lit(0.0)
     else:
