@@ -5,6 +5,7 @@ Commands:
 * ``convert TSV FEEDS``             - convert headed TSV feeds into the Parquet feed folder.
 * ``clean FEEDS OUT [--abstracts]`` - write the cleaned tables below OUT.
 * ``load CLEAN TABLES``            - publish cleaned tables stored as Parquet below TABLES.
+* ``report TABLES OUT``            - write every report from tables that ``load`` stored.
 * ``refresh FEEDS OUT``            - clean, load and write every report below OUT.
 * ``query NAME FEEDS [--show N]``  - run one named query over a feed folder and print rows.
 """
@@ -16,7 +17,7 @@ import sys
 
 from grantline.plans import jobs
 from grantline.plans import queries as named
-from grantline.session import local_session
+from grantline.session import job_session
 from grantline.sources.feeds import convert_tsv_feeds
 from grantline.streaming import jobs as streaming
 
@@ -35,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     ld = sub.add_parser("load")
     ld.add_argument("clean")
     ld.add_argument("tables")
+    rp = sub.add_parser("report")
+    rp.add_argument("tables")
+    rp.add_argument("out")
     r = sub.add_parser("refresh")
     r.add_argument("feeds")
     r.add_argument("out")
@@ -44,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     qu.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
-    spark = local_session(args.cores)
+    spark = job_session(args.cores)
     if args.command == "convert":
         for name, path in convert_tsv_feeds(spark, args.tsv, args.feeds).items():
             print(name, path)
@@ -52,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs.clean_raw_feeds(spark, args.feeds, args.out, include_abstracts=args.abstracts).show()
     elif args.command == "load":
         jobs.load_clean_tables(spark, args.clean, args.tables).show()
+    elif args.command == "report":
+        jobs.open_loaded_tables(spark, args.tables)
+        jobs.build_reports(spark, args.out).show(100, truncate=False)
     elif args.command == "refresh":
         jobs.full_refresh(spark, args.feeds, args.out).show()
     else:

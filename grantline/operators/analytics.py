@@ -127,8 +127,8 @@ def patent_details(
     sorted by ``patent_id`` first and every grant with a located inventor
     gives at least one row, so the first ``n`` rows all belong to the ``n``
     smallest such grant ids. Those ids are found on two narrow columns, and
-    only their grants are joined (a broadcast of at most ``n`` ids), instead
-    of building the whole inventor x company fan-out with titles.
+    only their grants are joined, instead of building the whole inventor x
+    company fan-out with titles. ``inventors`` hold in-scope grants only.
     ``inventor_rows`` may give the inventor rows before deduplication for
     that id search (repeats do not change which ids exist). Never count these
     rows: they multiply inventors by companies.
@@ -141,11 +141,10 @@ def patent_details(
         located_ids = (
             search.select("patent_id", "location_id")
             .join(locations.select("location_id"), on="location_id", how="left_semi")
-            .join(p.select("patent_id"), on="patent_id", how="left_semi")
             .select("patent_id")
             .distinct()
         )
-        first_ids = F.broadcast(located_ids.orderBy("patent_id").limit(n))
+        first_ids = located_ids.where(F.col("patent_id").isNotNull()).orderBy("patent_id").limit(n)
         p = p.join(first_ids, on="patent_id", how="left_semi")
         i = i.join(first_ids, on="patent_id", how="left_semi")
         c = c.join(first_ids, on="patent_id", how="left_semi")
@@ -234,11 +233,11 @@ def inventor_name_variants(inventors: DataFrame) -> DataFrame:
 
     ``n_names`` counts the distinct non-NULL display names of one inventor id,
     so a reviewer can check how one person's spellings were merged; ``name``
-    is the pinned display name. Both aggregates combine map-side.
+    is the pinned display name. Rows without an id are no one person and stay out. Both aggregates combine map-side.
     """
     counts = inventor_patent_counts(inventors)
     names = (
-        inventors.where(F.col("name").isNotNull())
+        inventors.where(F.col("name").isNotNull() & F.col("inventor_id").isNotNull())
         .select("inventor_id", "name")
         .distinct()
         .groupBy("inventor_id")
@@ -279,11 +278,11 @@ def company_name_variants(companies: DataFrame) -> DataFrame:
 
     Organisation names are not normalised, so one owner may appear upper-cased,
     without its final period or with a trailing blank; this lists the ids
-    where that happens, with the pinned name.
+    where that happens, with the pinned name. Rows without an id stay out.
     """
     counts = company_patent_counts(companies)
     names = (
-        companies.where(F.col("name").isNotNull())
+        companies.where(F.col("name").isNotNull() & F.col("assignee_id").isNotNull())
         .select("assignee_id", "name")
         .distinct()
         .groupBy("assignee_id")
@@ -310,7 +309,8 @@ def application_lag_by_year(
     """``year, n_grants, lag_p10, lag_median, lag_p90``: days from filing to grant.
 
     Per grant year, over grants whose grant and filing dates are both real
-    calendar days. The deciles are ``percentile_approx`` sketches (rank error
+    calendar days, the filing not after the grant (a year 9999 stands for an
+    unknown date). The deciles are ``percentile_approx`` sketches (rank error
     at most 1/``accuracy``), merged map-side, so a year holding many grants
     never gathers its values in one task.
     """
@@ -318,7 +318,7 @@ def application_lag_by_year(
     filed = applications.select("patent_id", _calendar_date("filing_date").alias("filed"))
     lags = grants.join(filed, on="patent_id", how="inner").select(
         "year", F.datediff("granted", "filed").alias("lag_days")
-    ).where(F.col("lag_days").isNotNull())
+    ).where(F.col("lag_days") >= 0)
     per_year = lags.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_grants"),
         F.percentile_approx("lag_days", list(LAG_QUANTILES), accuracy).alias("q"),
@@ -338,10 +338,10 @@ def inventor_moves(inventors: DataFrame, locations: DataFrame) -> DataFrame:
     One row per (inventor id, country) for ids whose located rows fall in more
     than one country, with the distinct grants in that country. ``assigned``
     marks the country the one-country rule of :func:`country_leaders` credits
-    with all of the inventor's grants. All steps are aggregates and joins on
+    with all of the inventor's grants. Rows without an inventor id stay out. All steps are aggregates and joins on
     the inventor id; no window spans an inventor's rows.
     """
-    located = located_inventors(inventors, locations)
+    located = located_inventors(inventors.where(F.col("inventor_id").isNotNull()), locations)
     per_country = (
         located.select("inventor_id", "country", "patent_id")
         .distinct()

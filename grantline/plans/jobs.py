@@ -131,8 +131,11 @@ def load_clean_tables(
     src = clean_dir.rstrip("/")
     dst = tables_dir.rstrip("/")
 
+    schemas = {}
+
     def load(name: str) -> None:
         df = read_clean_table(spark, f"{src}/{name}", fmt).select(*TABLE_COLUMNS[name])
+        schemas[name] = df.schema
         if name == "patents":
             write_lookup_layout(df, f"{dst}/{name}", "year", by_value=True)
         else:
@@ -141,7 +144,7 @@ def load_clean_tables(
     run_concurrently([lambda name=name: load(name) for name in TABLE_NAMES])
     loaded = []
     for name in TABLE_NAMES:
-        stored = spark.read.parquet(f"{dst}/{name}").select(*TABLE_COLUMNS[name])
+        stored = spark.read.schema(schemas[name]).parquet(f"{dst}/{name}").select(*TABLE_COLUMNS[name])
         publish_table(spark, name, stored)
         # Parquet row counts come from file footers; counting the stored table
         # is exact even when a write stage was retried.
@@ -149,6 +152,13 @@ def load_clean_tables(
     return spark.createDataFrame(list(zip(TABLE_NAMES, loaded)), TABLE_COUNTS_SCHEMA)
 
 
+def open_loaded_tables(spark: SparkSession, tables_dir: str) -> None:
+    """Publish the tables that an earlier run of :func:`load_clean_tables` stored below ``tables_dir``."""
+    for name in TABLE_NAMES:
+        columns = ", ".join(f"{c} {'int' if c == 'year' else 'string'}" for c in TABLE_COLUMNS[name])
+        publish_table(spark, name, spark.read.schema(columns).parquet(f"{tables_dir.rstrip('/')}/{name}"))
+
+
 @dataclass
 class ReportLists:
     """The bounded inputs every report is built from."""

@@ -20,7 +20,7 @@ from grantline.plans import jobs
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
 from grantline.sources.feeds import FEEDS, read_feed, read_feed_tsv
-from grantline.sources.tables import lookup, write_lookup_layout
+from grantline.sources.tables import lookup, read_lookup_layout, write_lookup_layout
 from grantline.sources.workspace import work_path
 
 # ---------------------------------------------------------------- cleaning
@@ -335,7 +335,7 @@ def _relationships_by(spark: SparkSession, data_dir: str, key: str, value) -> Da
     path = work_path(spark, f"relationships_by_{key}", "relationships")
     write_lookup_layout(Cleaned(spark, data_dir).relationships, path, key)
     if value is None:
-        value = _smallest(spark.read.parquet(path), key)
+        value = _smallest(read_lookup_layout(spark, path)[0], key)
     return lookup(spark, path, key, value).select(*clean.RELATIONSHIP_COLUMNS)
 
 
@@ -359,7 +359,7 @@ def inventors_by_location(spark: SparkSession, data_dir: str, location_id: str |
     path = work_path(spark, "inventors_by_location", "inventors")
     write_lookup_layout(Cleaned(spark, data_dir).inventors, path, "location_id")
     if location_id is None:
-        location_id = _smallest(spark.read.parquet(path), "location_id")
+        location_id = _smallest(read_lookup_layout(spark, path)[0], "location_id")
     return lookup(spark, path, "location_id", location_id).select(*clean.INVENTOR_COLUMNS)
 
 

@@ -6,6 +6,8 @@ is for local runs and tests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,6 +21,17 @@ DEFAULTS = {
 }
 
 
+def job_session(cores: int = 8) -> SparkSession:
+    """The session of a command: as submitted, or a local one when started by plain Python.
+
+    ``spark-submit`` starts Python with a gateway to its own JVM. Its master
+    and settings then hold and are not touched here.
+    """
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("grantline").getOrCreate()
+    return local_session(cores)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A local session with ``cores`` threads and adaptive execution on."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("grantline")

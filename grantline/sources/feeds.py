@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -144,6 +144,36 @@ def read_feed_tsv(
     return apply_null_tokens(df, tokens)
 
 
+def with_file_order(raw: DataFrame, column: str = "feed_row") -> DataFrame:
+    """``raw``, freshly read from text files, with each row's place in the files, counted from 0.
+
+    Files count in the order of their paths. Each split numbers its own rows,
+    and only one row per split is put in order to find how many come before.
+    """
+    split = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")]
+    numbered = raw.select("*", *split, F.monotonically_increasing_id().alias("_id"))
+    splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_path", "_block")) - F.col("_n")
+    starts = splits.select("_path", "_block", (before - F.col("_first")).alias("_shift"))
+    placed = numbered.join(starts, ["_path", "_block"])
+    return placed.select(*raw.columns, (F.col("_id") + F.col("_shift")).alias(column))
+
+
+#: Bulk downloads call some files by a longer name.
+DOWNLOAD_SUFFIXES = (".tsv", "_disambiguated.tsv")
+
+
+def _download_path(spark: SparkSession, folder: str, table: str) -> str:
+    """The file of ``table`` in ``folder``, under whichever of its names is there."""
+    paths = [f"{folder.rstrip('/')}/{table}{suffix}" for suffix in DOWNLOAD_SUFFIXES]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        if found.getFileSystem(conf).exists(found):
+            return path
+    raise FileNotFoundError(f"none of {', '.join(paths)} exists")
+
+
 # Feeds whose text fields may hold quoted newlines (titles, abstracts).
 MULTI_LINE_FEEDS = ("patents", "abstracts")
 
@@ -157,21 +187,24 @@ def convert_tsv_feeds(
 ) -> dict[str, str]:
     """Convert headed TSV feeds into the Parquet feed folder the jobs read.
 
-    Each feed ``<table>.tsv`` (or the file named in ``file_names``, keyed by
-    feed name; bulk downloads call three of them ``*_disambiguated.tsv``) is
-    read by header name, every value as text, and written to
+    Each feed ``<table>.tsv`` or ``<table>_disambiguated.tsv`` (or the file
+    named in ``file_names``, keyed by feed name) is read by header name, every value as text, and written to
     ``<feed_dir>/<table>.parquet`` with the feed's column types (``try_cast``,
     so an unreadable number becomes NULL rather than failing the job).
     Missing-value tokens are kept as written; the cleaning jobs apply them.
     Columns absent from a file are absent from its Parquet dataset and read
-    back as NULL. Returns feed name -> written path.
+    back as NULL, but for ``feed_row``, which then numbers the records in file
+    order. Returns feed name -> written path.
     """
     file_names = file_names or {}
     written = {}
     for name in names or tuple(FEEDS):
         feed = FEEDS[name]
-        src = f"{tsv_dir.rstrip('/')}/{file_names.get(name, feed.table + '.tsv')}"
+        named = file_names.get(name)
+        src = f"{tsv_dir.rstrip('/')}/{named}" if named else _download_path(spark, tsv_dir, feed.table)
         raw = read_feed_tsv(spark, src, None, tokens=(), multi_line=name in MULTI_LINE_FEEDS)
+        if "feed_row" in feed.schema.names and "feed_row" not in raw.columns:
+            raw = with_file_order(raw)
         typed = [
             F.col(f.name).try_cast(f.dataType).alias(f.name)
             for f in feed.schema.fields

@@ -45,7 +45,8 @@ def read_feed_stream(
     The feed's fixed schema is used, columns are chosen by name and the
     null-token rule is applied, as in the batch reader.
     """
-    reader = spark.readStream.schema(FEEDS[name].schema_ddl)
+    # by default, files a week older than the newest one seen would be skipped without a word
+    reader = spark.readStream.schema(FEEDS[name].schema_ddl).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, file_name = _split_source(spark, source)
@@ -110,7 +111,7 @@ def start_clean_inventors(
     emitted again: the deduplication state remembers every row written.
     """
     raw = read_feed_stream(spark, source, "inventors", max_files_per_trigger=max_files_per_trigger)
-    named = clean.clean_inventors(raw, patents).dropDuplicates(list(clean.INVENTOR_COLUMNS))
+    named = clean.named_inventor_rows(raw, patents).dropDuplicates(list(clean.INVENTOR_COLUMNS))
     writer = (
         named.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -243,7 +244,7 @@ def stream_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-year count stream; return the count table in year order."""
     base = _stream_dir(spark, "stream_yearly_trends", data_dir)
     _run(start_yearly_trends(spark, FEEDS["patents"].path(data_dir), f"{base}/yearly", f"{base}/_checkpoint"))
-    table = spark.read.parquet(f"{base}/yearly")
+    table = spark.read.schema("patents_granted long, year int").parquet(f"{base}/yearly")
     return table.select(F.col("year").cast("int"), F.col("patents_granted").cast("long")).orderBy("year")
 
 
@@ -265,8 +266,12 @@ def stream_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, owners, "assignee_id", patents_src, f"{base}/company_ids", f"{base}/_checkpoint_companies"
         ),
     ]
-    for query in running:
-        _run(query)
+    try:
+        for query in running:
+            _run(query)
+    finally:  # if one fails, the others must not run on
+        for query in running:
+            query.stop()
     p = spark.read.parquet(f"{base}/patents").agg(F.count(F.lit(1)).alias("total_patents"))
     i = spark.read.parquet(f"{base}/inventor_ids").agg(F.count(F.lit(1)).alias("total_inventors"))
     c = spark.read.parquet(f"{base}/company_ids").agg(F.count(F.lit(1)).alias("total_companies"))

@@ -9,6 +9,7 @@ import pytest
 
 from grantline.plans import queries as q
 from grantline.plans import jobs
+from tests.conftest import data_dir
 from tests.fixtures import edge_feeds, table, write_feeds
 
 
@@ -88,10 +89,26 @@ def test_yearly_trends(spark, feeds):
     assert rows(q.yearly_trends(spark, feeds)) == [(2015, 2), (2016, 2), (2026, 1)]
 
 
-def test_patent_details_rows(spark, feeds):
-    got = rows(q.patent_details_full(spark, feeds))
-    assert len(got) == 11
-    assert len(rows(q.patent_details(spark, feeds))) == 11
+@pytest.mark.parametrize("folder", ["edge", "odd"])
+def test_patent_details_rows(spark, feeds, folder):
+    feeds = feeds if folder == "edge" else data_dir("odd")
+    countries, owners, people = {}, {}, {}
+    for place, country in rows(q.clean_locations(spark, feeds)):
+        countries.setdefault(place, []).append(country)
+    for patent, _, name, _ in rows(q.clean_companies(spark, feeds)):
+        owners.setdefault(patent, []).append(name)
+    for patent, _, name, place in rows(q.clean_inventors(spark, feeds)):
+        people.setdefault(patent, []).extend((name, country) for country in countries.get(place, []))
+    expected = [
+        (patent, title, year, name, country, owner)
+        for patent, _, _, title, year in rows(q.clean_patents(spark, feeds))
+        for name, country in people.get(patent, [])
+        for owner in owners.get(patent, [None])
+    ]
+    nulls_first = lambda row: [(v is not None, v or 0 if isinstance(v, int) else v or "") for v in row]
+    expected.sort(key=nulls_first)
+    assert sorted(rows(q.patent_details_full(spark, feeds)), key=nulls_first) == expected
+    assert rows(q.patent_details(spark, feeds)) == expected[:20]
 
 
 def test_top_inventor_per_country(spark, feeds):

@@ -30,7 +30,7 @@ def test_lag_deciles_within_rank_error(spark, folder):
     lags: dict[int, list[int]] = {}
     for pid, year, date in grants:
         g, f = _day(date), _day(filed.get(pid))
-        if g is not None and f is not None:
+        if g is not None and f is not None and f <= g:
             lags.setdefault(year, []).append((g - f).days)
     got = {r.year: r for r in q.application_lag_by_year(spark, feeds).collect()}
     assert set(got) == set(lags)

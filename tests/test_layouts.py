@@ -22,9 +22,9 @@ def test_bucket_layout_round_trip_and_lookups(spark, tmp_path):
     assert rows(stored) == rows(rel)
     some = [r.inventor_id for r in rel.where("inventor_id IS NOT NULL").select("inventor_id").distinct().limit(5).collect()]
     for value in some:
-        got = lookup(spark, path, "inventor_id", value, buckets=16).select(*clean.RELATIONSHIP_COLUMNS)
+        got = lookup(spark, path, "inventor_id", value).select(*clean.RELATIONSHIP_COLUMNS)
         assert rows(got) == rows(rel.where(rel.inventor_id == value))
-    assert lookup(spark, path, "inventor_id", None, buckets=16).count() == 0
+    assert lookup(spark, path, "inventor_id", None).count() == 0
 
 
 def test_year_layout_round_trip(spark, tmp_path):
