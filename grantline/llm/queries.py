@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantline.llm.licenses import scan_licenses
 from grantline.llm.mixing import mix_sources
 from grantline.llm.pages import extract_pages
 from grantline.llm.pieces import decode_pieces, encode_pieces
@@ -87,3 +88,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_pages(_table(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in the documents."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
