@@ -25,8 +25,10 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "GPL": "Licensed under the GNU General Public License",
+    "GPL-program-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "MIT": "Licensed under the MIT License",
+    "MIT-permission-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
 }
 
 
