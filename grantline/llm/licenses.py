@@ -59,17 +59,21 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return found[:-1]
 
 
-def find_notice(words: list[str], places: Mapping[str, list[int]], notice: list[str]) -> tuple[float, int, int]:
-    """Best coverage of ``notice`` in a text, with the first and last word of that passage."""
-    known = [word for word in notice if word in places]
-    if 2 * len(known) < len(notice):
-        return 0.0, -1, -1
-    rare = min(known, key=lambda word: len(places[word]))
-    best, offset = (0.0, -1, -1), notice.index(rare)
-    for at in places[rare]:  # every place where the passage can lie
-        start = max(0, at - offset - len(notice) // 4)
-        found = align(words[start : at - offset + len(notice) + len(notice) // 4 + 1], notice)
-        if found and len(found) / len(notice) > best[0]:
+def find_notice(words: list[str], places: Mapping[str, list[int]], notice: list[str], least: float) -> tuple[float, int, int]:
+    """Best coverage of ``notice`` in a text, with the first and last word of that passage.
+
+    A passage that covers at least ``least`` lacks so few words that it holds
+    one of the rarest ``spare + 1``: only places around those are aligned.
+    """
+    spare = int(len(notice) * (1 - least) + 1e-9)
+    known = [at for at, word in enumerate(notice) if word in places]
+    best, margin = (0.0, -1, -1), max(2, len(notice) // 4)
+    if len(known) < len(notice) - spare:
+        return best
+    rare = sorted(known, key=lambda at: len(places[notice[at]]))[: spare + 1 - (len(notice) - len(known))]
+    for start in sorted({max(0, place - at - margin) for at in rare for place in places[notice[at]]}):
+        found = align(words[start : start + len(notice) + 2 * margin], notice)
+        if len(found) / len(notice) > best[0]:
             best = len(found) / len(notice), start + found[0][0], start + found[-1][0]
     return best
 
@@ -95,7 +99,7 @@ def scan_licenses(
                     if word in wanted:
                         places.setdefault(word, []).append(at)
                 for name, notice in split.items():
-                    found = find_notice(words, places, notice)
+                    found = find_notice(words, places, notice, least)
                     if found[0] >= least:
                         rows.append(row)
                         hits.append((name, *found))

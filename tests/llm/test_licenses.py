@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from grantline.llm.licenses import align, scan_licenses
+from grantline.llm.licenses import NOTICES, align, scan_licenses
 
 
 def test_alignment_fills_gaps():
@@ -18,3 +18,10 @@ def test_notices_are_found(spark):
         (1, "CC-BY-NC-4.0", 2), (2, "CC-BY-NC-4.0", 0)
     }
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_bear_a_changed_word_that_stands_elsewhere(spark):
+    changed = NOTICES["GPL-program-notice"].replace("redistribute", "copy")
+    rows = [(1, f"We redistribute news. {'filler ' * 50}{changed}."), (2, changed.replace("General Public", "Special Private"))]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices={"program": NOTICES["GPL-program-notice"]})
+    assert [(r.doc_id, r.first_word) for r in found.collect()] == [(1, 53)]
