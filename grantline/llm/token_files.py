@@ -35,6 +35,8 @@ CHECKPOINT = 256
 BLOCK_IDS = 1 << 19
 #: Where a text can be cut without changing its ids: pieces never span these borders.
 CUTS = re.compile(r" ?\S+|\s+(?= \S)|\s+\S*")
+#: Words of one space and no other, and how the vocabulary writes that space.
+SPACED, SPACE = re.compile(r" \S+"), "\u0120"
 #: Words whose ids a task remembers before it starts afresh.
 CACHE = 500_000
 
@@ -45,21 +47,39 @@ def default_tokenizer() -> str:
 
 
 class TextEncoder:
-    """Encodes texts word by word and remembers the ids of words already seen."""
+    """Encodes texts word by word with a byte-level vocabulary and remembers the ids of words already seen."""
 
     def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [added.content for added in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[number for piece, number in vocabulary.items() if piece.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype="<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of ``new`` words; those behind a space are encoded in one go and told apart by it."""
+        spaced = [word for word in new if SPACED.fullmatch(word)]
+        other = list(new.difference(spaced))
+        self.known.update(zip(other, (ids.tobytes() for ids in self._ids(other))))
+        if spaced:
+            (ids,) = self._ids(["".join(spaced)])
+            starts = (np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(spaced, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
+
     def encode(self, text: str, end: int) -> bytes:
         """Ids of ``text`` and the ``end`` id, as little-endian 32-bit integers."""
+        if any(added in text for added in self.added):  # these are pieces of their own, across words
+            return self._ids([text])[0].tobytes() + end.to_bytes(4, "little")
         words = CUTS.findall(text)
         if len(self.known) > CACHE:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(set(words).difference(self.known))
         return b"".join(map(self.known.__getitem__, words)) + end.to_bytes(4, "little")
 
 

@@ -164,6 +164,16 @@ def test_token_files_round_trip(spark, docs, scratch_dir):
     assert sorted((r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == expected
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    # made-up texts with mixed blanks, contractions, joined emoji and the vocabulary's own end mark
+    texts = ["", " ", "  a  b\n c d \u3000e don't 'll  ", "x <|endoftext|>  y", " \n a\x1c b\x85c\u200b d 12!!  ", "a" * 999 + " " * 50 + "b", "e\u0301 \U0001f469\u200d\U0001f469   z \u0120q"]
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    for text in texts * 2:
+        assert np.frombuffer(encoder.encode(text, 2), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_blocks_decode_from_any_checkpoint():
     chosen = np.random.default_rng(7)
     ids = np.minimum(chosen.zipf(1.3, 700_000), 5000).astype("<u4")
