@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -83,6 +84,12 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, words)) + end.to_bytes(4, "little")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return TextEncoder(tokenizer)
+
+
 def scaled_frequencies(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Frequencies of at least 1 that add up to 2 ** SCALE, close to the shares of ``counts``."""
     frequencies = np.maximum(1, (counts / counts.sum() * (1 << SCALE)).astype(np.int64))
@@ -174,7 +181,7 @@ def write_token_files(
         vocabulary = file.read()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = TextEncoder(vocabulary), 0
+        encoder, number = worker_encoder(vocabulary), 0
         keys: list[int] = []
         found: list[bytes] = []
         size = 0
