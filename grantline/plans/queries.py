@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.nulls import EMPTY_ONLY, NULL_TOKENS
-from grantline.operators import analytics, approx, clean, quality, ranking, reports
+from grantline.operators import analytics, approx, clean, quality, ranking, reports, trends
 from grantline.plans import jobs
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
@@ -429,3 +429,21 @@ def country_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor country's share of the located grants of every year."""
     c = Cleaned(spark, data_dir)
     return analytics.country_share_by_year(c.patents, c.inventor_links, c.locations)
+
+
+def owner_type_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct grants per grant year and type of owner, grants without an owner counted apart."""
+    c = Cleaned(spark, data_dir)
+    return trends.owner_type_by_year(c.patents, c.raw("assignees", ["patent_id", "assignee_type"]))
+
+
+def country_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct grants for every pair of countries whose inventors share a grant."""
+    c = Cleaned(spark, data_dir)
+    return trends.country_collaborations(c.inventor_links, c.locations)
+
+
+def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs in the titles and abstracts of a year's grants."""
+    c = Cleaned(spark, data_dir)
+    return trends.term_trends(c.patents, c.abstracts)
