@@ -136,23 +136,27 @@ def score_toxicity(
     key: str = "doc_id",
     text: str = "text",
     threshold: float = 0.7,
-    most_fitted: int = 20_000,
+    most_fitted: int = 50_000,
 ) -> DataFrame:
     """``(key, score, predicted, segments)`` for every row of ``docs``.
 
-    ``labels(key, label)`` marks the rows to learn from with 1 or 0. Word scores
-    count all of them; the few weights of the calibration are fitted to at most
-    ``most_fitted``, chosen by hash. NULL and empty texts have no segments and
-    get the score of such texts. Without labels of both kinds every score is 0.
+    ``labels(key, label)`` marks the rows to learn from with 1 or 0; a key
+    labelled twice counts as 1 if any of its rows says so. The model is fitted to
+    about ``most_fitted`` of them at most, chosen by a hash of the key, so they
+    fit in every task's memory and no text is shuffled to meet its label. NULL
+    and empty texts have no segments and get the score of such texts. Without
+    labels of both kinds every score is 0.
     """
-    labels = labels.select(key, "label").where(F.col("label").isin(0, 1))
-    scores = word_scores(docs.select(key, text).join(labels, key), text)
+    labels = labels.where(F.col("label").isin(0, 1)).groupBy(key).agg(F.max("label").alias("label"))
+    labels = reliable_checkpoint(labels)
+    share = most_fitted / max(labels.count(), 1)
+    fitted = F.broadcast(labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))))
+    scores = word_scores(docs.select(key, text).join(fitted, key), text)
     found = reliable_checkpoint(toxic_segments(docs, scores, key, text))
-    known = found.join(labels.withColumnRenamed(key, "key"), "key")
+    known = found.join(fitted.withColumnRenamed(key, "key"), "key")
     harmless = known.where("label = 0").agg(F.stddev_pop(F.array_max(F.transform("segments", lambda s: s["score"])))).first()[0]
     scale = max((harmless or 0.0) * np.sqrt(6) / np.pi, 0.5)  # a Gumbel law's scale from its spread
-    sample = known.select("label", *_evidence(scale)).orderBy(F.xxhash64("key")).limit(most_fitted)
-    fit = np.array(sample.collect(), dtype=float).reshape(-1, 4)
+    fit = np.array(known.select("label", *_evidence(scale)).collect(), dtype=float).reshape(-1, 4)
     if not scores or len(set(fit[:, 0])) < 2:
         score = F.lit(0.0)
     else:
