@@ -4,6 +4,9 @@ A license notice is aligned with a passage of a text at the words that occur
 once in both: the longest run of them in the same order stands, and the gaps
 between are aligned in the same way. The share of the notice's words that find
 their place is its coverage, which bears changed names, years and line breaks.
+
+One changed word is a large share of a one-line notice, so those are found by
+the words that name the license, after words that grant it in the same sentence.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,18 +23,26 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-#: The notices by which common licenses are applied to a work.
+#: Longer notices by which common licenses are applied to a work.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL": "Licensed under the GNU General Public License",
     "GPL-program-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "MIT": "Licensed under the MIT License",
     "MIT-permission-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
 }
 
+#: The words that name a license in one-line notices such as "Licensed under the MIT License".
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    "GPL": ("GNU General Public License", "GNU GPL"),
+    "MIT": ("MIT License", "MIT"),
+}
+GRANTED = frozenset("licensed licenced released distributed published available provided offered".split())
+SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s|\n\s*\n")
+#: How many words before a name can grant the license: "under the terms and conditions of either ... or ...".
+REACH = 12
+
 
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Matching places ``(in text, in notice)``, ascending in both."""
@@ -78,31 +90,82 @@ def find_notice(words: list[str], places: Mapping[str, list[int]], notice: list[
     return best
 
 
+def find_names(
+    text: str, places: Mapping[str, list[int]], names: Mapping[str, list[list[str]]], longer: list[tuple[int, int]]
+) -> dict[str, tuple[float, int, int]]:
+    """Best one-line notice of each named license in a lower-case text, as :func:`find_notice` gives it.
+
+    A notice is a name after a word such as "released" and "under". Names of
+    two words or more need only one of them. Names inside ``longer`` notices,
+    given by their first and last word, are part of those.
+    """
+    best: dict[str, tuple[float, int, int]] = {}
+    spans: list[tuple[int, int]] = []
+    for license, phrases in names.items():
+        for phrase in phrases:
+            if not all(word in places for word in phrase):
+                continue
+            spans = spans or [match.span() for match in WORDS.finditer(text)]
+            for start in places[phrase[0]]:
+                here = spans[start : start + len(phrase)]
+                if [text[a:b] for a, b in here] != phrase or any(a <= start <= b for a, b in longer):
+                    continue
+                first, granted, under = start, False, False
+                for at in range(start - 1, max(-1, start - 1 - REACH), -1):
+                    if SENTENCE_END.search(text, spans[at][1], spans[at + 1][0]):
+                        break
+                    word = text[slice(*spans[at])]
+                    if word == "under" and not under:
+                        first, under = at, True
+                    elif word in GRANTED and not granted:
+                        first, granted = at, True
+                    elif word == "spdx-license-identifier":
+                        first, granted, under = at, True, True
+                cover = (len(phrase) + granted + under) / (len(phrase) + 2)
+                if granted + under + (len(phrase) > 1) > 1 and cover > best.get(license, (0.0,))[0]:
+                    best[license] = cover, first, start + len(phrase) - 1
+    return best
+
+
 def scan_licenses(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", notices: Mapping[str, str] = NOTICES, least: float = 0.9
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    notices: Mapping[str, str] = NOTICES,
+    least: float = 0.9,
+    names: Mapping[str, Sequence[str]] = NAMES,
 ) -> DataFrame:
     """``(key, license, coverage, first_word, last_word)`` for each notice a text covers to at least ``least``.
 
+    Licenses in ``names`` are also found by one-line notices, see :func:`find_names`.
+
     Words are compared in lower case. NULL and empty texts have none, repeated
     rows report theirs each, and an empty table gives no rows.
     """
     split = {name: WORDS.findall(notice.lower()) for name, notice in notices.items()}
-    wanted = {word for notice in split.values() for word in notice}
+    phrases = {name: [WORDS.findall(phrase.lower()) for phrase in known] for name, known in names.items()}
+    wanted = {word for notice in [*split.values(), *chain(*phrases.values())] for word in notice}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hits = [], []
             for row, value in enumerate(batch.column(1)):
-                words = WORDS.findall((value.as_py() or "").lower())
+                lower = (value.as_py() or "").lower()
+                words = WORDS.findall(lower)
                 places: dict[str, list[int]] = {}
                 for at, word in enumerate(words):
                     if word in wanted:
                         places.setdefault(word, []).append(at)
+                longer = []
                 for name, notice in split.items():
                     found = find_notice(words, places, notice, least)
                     if found[0] >= least:
                         rows.append(row)
                         hits.append((name, *found))
+                        longer.append(found[1:])
+                for name, found in find_names(lower, places, phrases, longer).items():
+                    rows.append(row)
+                    hits.append((name, *found))
             names, cover, first, last = zip(*hits) if hits else ([], [], [], [])
             kinds = pa.string(), pa.float64(), pa.int64(), pa.int64()
             columns = [pa.array(list(v), k) for v, k in zip((names, cover, first, last), kinds)]

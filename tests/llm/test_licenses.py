@@ -25,3 +25,18 @@ def test_notices_bear_a_changed_word_that_stands_elsewhere(spark):
     rows = [(1, f"We redistribute news. {'filler ' * 50}{changed}."), (2, changed.replace("General Public", "Special Private"))]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices={"program": NOTICES["GPL-program-notice"]})
     assert [(r.doc_id, r.first_word) for r in found.collect()] == [(1, 53)]
+
+
+def test_one_line_notices_bear_other_words(spark):
+    rows = [
+        (1, "Released under the MIT License."),
+        (2, "You may use it under the terms and conditions of the GNU General Public License, version 3."),
+        (3, "Distributed under the Apache License 2.0 or the MIT license."),
+        (4, "The MIT License is short. He studied under MIT professors."),
+        (5, "It is licensed under a contract. The MIT License is another."),
+        (6, "# SPDX-License-Identifier: Apache-2.0"),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "MIT"), (2, "GPL"), (3, "Apache-2.0"), (3, "MIT"), (6, "Apache-2.0")
+    ]
