@@ -40,3 +40,27 @@ def test_one_line_notices_bear_other_words(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [
         (1, "MIT"), (2, "GPL"), (3, "Apache-2.0"), (3, "MIT"), (6, "Apache-2.0")
     ]
+
+
+def test_whole_licenses_are_told_apart(spark):
+    texts = {name: text for name, text in NOTICES.items() if name.endswith("-text")}
+    rows = [(name, f"{'filler ' * 30}\nCopyright Some Body\n{text.replace('copyright', 'copy right', 1)}") for name, text in texts.items()]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts)
+
+
+def test_sister_licenses_are_told_apart(spark):
+    program = NOTICES["GPL-program-notice"]
+    rows = [
+        (1, "licensed under the GNU Lesser General Public License"),
+        (2, "licensed under the GNU Affero General Public License"),
+        (3, program.replace("GNU General", "GNU Affero General")),
+        (4, program.replace("GNU General", "GNU Lesser General")),
+        (5, "Released under the BSD 3-Clause License"),
+        (6, "subject to the terms of, and available under, the Mozilla Public License, v. 2.0."),
+        (7, "Licensed under Creative Commons Attribution-ShareAlike 3.0"),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "LGPL"), (2, "AGPL"), (3, "AGPL-program-notice"), (4, "LGPL-library-notice"), (5, "BSD-3-Clause"), (6, "MPL-2.0"), (7, "CC-BY-SA-3.0")
+    ]
