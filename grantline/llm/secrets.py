@@ -116,7 +116,8 @@ def scan_secrets(
     The forest learns from ``labelled`` findings, which have the columns of
     :data:`FEATURES` and ``label``; without them, from those of the texts that
     :func:`format_labels` can decide. It is fitted to at most
-    ``most_labelled`` of them, chosen by hash. If they are all of one kind,
+    ``most_labelled`` of them, half of each kind, chosen by a hash of their
+    place so that equal findings do not come together. If they are all of one kind,
     candidates score by their own label, and as secrets where they have none.
     NULL and empty texts have no candidates; repeated rows report theirs each.
     """
@@ -125,8 +126,10 @@ def scan_secrets(
     findings = candidates.join(cover, "value", "left").fillna(0, ["covered"])
     findings = findings.select("key", "start", "value", *[feature.cast("double").alias(n) for n, feature in _features().items()])
     findings = reliable_checkpoint(format_labels(findings))
-    known = (findings if labelled is None else labelled).where("label IS NOT NULL").select(*FEATURES, "label")
-    known = reliable_checkpoint(known.orderBy(F.xxhash64(F.lit(seed), *FEATURES)).limit(most_labelled))
+    order = F.xxhash64(F.lit(seed), "key", "start") if labelled is None else F.rand(seed)
+    known = (findings if labelled is None else labelled).withColumn("order", order)
+    shares = [known.where(F.col("label") == label).orderBy("order").limit(most_labelled // 2) for label in (0, 1)]
+    known = reliable_checkpoint(shares[0].union(shares[1]).select(*FEATURES, "label"))
     if known.select("label").distinct().count() < 2:
         scored = findings.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:

@@ -152,6 +152,16 @@ def test_secrets_are_told_from_numbers(spark, docs):
     assert all(clean[k] == t for k, t in texts.items() if k < 5000)
 
 
+def test_few_secrets_among_many_numbers_are_learned_from(spark):
+    # all keys and numbers here are made up for the test
+    chosen = random.Random(10)
+    key = lambda: "".join(chosen.choices("0123456789abcdef", k=40))
+    rows = [(i, f"card {chosen.randrange(10**15, 10**16)} more") for i in range(600)]
+    rows += [(1000 + i, f'token = "{key()}"') for i in range(6)] + [(2000, "seen 123456789012345678ab once")]
+    found = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), most_labelled=12).collect()
+    assert {r.doc_id for r in found if r.is_secret} == set(range(1000, 1006))
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     token_files.write_token_files(docs, scratch_dir)
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
