@@ -74,15 +74,27 @@ def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text")
     )
 
 
-def _dictionary_cover(candidates: DataFrame, docs: DataFrame, text: str, least_count: int) -> DataFrame:
-    """``(value, covered)``: characters of each distinct value that lie in words the texts use ``least_count`` times."""
+def _dictionary_cover(candidates: DataFrame, docs: DataFrame, text: str, least_share: float) -> DataFrame:
+    """``(value, covered)``: characters of each distinct value that lie in words of the texts' dictionary.
+
+    Those are the words that at least ``least_share`` of the distinct texts,
+    and two of them, use outside candidates: no secret vouches for itself,
+    however often its text is copied.
+    """
     runs = reliable_checkpoint(
         candidates.select("value").distinct().select(
             "value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), 0)).alias("word")
         )
     )
-    words = docs.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("length(word) >= 3")
-    used = words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+    texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL").distinct()
+    plain = F.lower(F.regexp_replace("text", CANDIDATE, " "))
+    # the empty word stands in every text and so counts them
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(plain, r"[^\p{L}]+")))
+    counts = texts.select(F.explode(words).alias("word")).where("word = '' OR length(word) >= 3").groupBy("word").agg(F.count("*").alias("n"))
+    wanted = runs.select("word").union(docs.sparkSession.createDataFrame([("",)], "word string")).distinct()
+    counts = reliable_checkpoint(counts.join(wanted, "word"))
+    total = counts.where("word = ''").agg(F.max("n")).first()[0] or 0
+    used = counts.where(F.col("n") >= max(2, least_share * total))
     return runs.join(used, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
 
 
@@ -107,7 +119,7 @@ def scan_secrets(
     text: str = "text",
     labelled: DataFrame | None = None,
     most_labelled: int = 20_000,
-    least_count: int = 5,
+    least_share: float = 0.001,
     threshold: float = 0.5,
     seed: int = 3,
 ) -> DataFrame:
@@ -122,7 +134,7 @@ def scan_secrets(
     NULL and empty texts have no candidates; repeated rows report theirs each.
     """
     candidates = reliable_checkpoint(secret_candidates(docs, key, text))
-    cover = reliable_checkpoint(_dictionary_cover(candidates, docs, text, least_count))
+    cover = reliable_checkpoint(_dictionary_cover(candidates, docs, text, least_share))
     findings = candidates.join(cover, "value", "left").fillna(0, ["covered"])
     findings = findings.select("key", "start", "value", *[feature.cast("double").alias(n) for n, feature in _features().items()])
     findings = reliable_checkpoint(format_labels(findings))

@@ -162,6 +162,14 @@ def test_few_secrets_among_many_numbers_are_learned_from(spark):
     assert {r.doc_id for r in found if r.is_secret} == set(range(1000, 1006))
 
 
+def test_copies_of_a_secret_are_no_dictionary(spark):
+    # the value is made up for the test
+    value = "qWertZuiop7LkjhgfdSay3Xcvbnm4QazWsxEdcRfvTgb"
+    rows = [(i, f'copy {i % 3} token = "{value}"') for i in range(12)] + [(100 + i, f"card {10**15 + i}") for i in range(12)]
+    found = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.is_secret} == set(range(12))
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     token_files.write_token_files(docs, scratch_dir)
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
