@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 #: Comments, elements without readable text, tags and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|math)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z][^>]*+>|<[!?][^>]*+>",
     re.S | re.I,

@@ -248,6 +248,11 @@ def test_page_text_without_menus(spark):
     assert [got[i].text for i in (40, 41, 43)] == ["", "", ""]
 
 
+def test_text_after_custom_and_self_closing_elements_stays():
+    html = '<p>one<svg-icon></svg-icon>two<svg class="a>b"/>three<title-bar>four</title-bar><math />five<svg><path/>x</svg>six'
+    assert " ".join(pages.parse_page(html).texts).split() == ["one", "two", "three", "four", "fivesix"]
+
+
 def test_empty_tables_give_no_rows(spark, empty, scratch_dir):
     assert simhash.simhash_groups(empty).count() == 0
     assert mixing.mix_sources(empty).count() == 0
