@@ -1,4 +1,4 @@
-"""Secret scans: long mixed character runs, sorted into secrets and false alarms by a random forest.
+"""Secret scans: long mixed character runs and values under a secret's name, sorted into secrets and false alarms by a random forest.
 
 Candidates, features, labels and redaction are SQL functions, and the forest is
 Spark's own, so texts never leave the JVM.
@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 
 from grantline.sources.workspace import reliable_checkpoint
 
-#: A whole run of at least 16 key characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+#: What a name of a secret is followed by when a value is assigned to it.
+_ASSIGNED = (
+    r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|secret)[_ -]?key|bearer|credentials?)"
+    r"[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}"
+)
+#: A value assigned to a secret's name: all between quotes, or up to a blank, bracket or separator and no call.
+#: Else a whole run of at least 16 key characters with a digit in it that is no name with a value of its own.
+CANDIDATE = (
+    rf"(?<=[:=>\s]\")(?<={_ASSIGNED}\")[^\"\n]++(?=\")"
+    rf"|(?<=[:=>\s]')(?<={_ASSIGNED}')[^'\n]++(?=')"
+    rf"|(?<=[:=>\s])(?<={_ASSIGNED})(?![:=>])(?>[^\s\"'`,;()<>\[\]{{}}]*[^\s\"'`,;()<>\[\]{{}}.])(?![(\[])"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?!\s{0,3}=\s{0,3}[\"']?[A-Za-z0-9+/_-])={0,2}"
+)
 #: How much text before and after a candidate is looked at.
 CONTEXT = 48
-SECRET_NAME = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|key|auth|bearer|credentials?)[\"']?\s*([:=]+>?\s*)?[\"']?$"
+SECRET_NAME = r"(?i)(token|secret|passw(or)?d|passphrase|pwd|api.?key|key|auth|bearer|credentials?)[\"']?\s*([:=]+>?\s*)?[\"']?$"
 HARMLESS_NAME = r"(?i)(commit|sha-?\d*|md5|checksum|digest|uuid|isbn|etag|build|revision|order|card|phone|tel)[\"']?\W{0,3}$"
 #: Shapes that issuers document for their keys.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|xox[abprs]-[A-Za-z0-9-]{20,})$"
@@ -102,13 +113,14 @@ def format_labels(findings: DataFrame) -> DataFrame:
     """Adds ``label`` where format alone decides: 1 for a secret, 0 for a false alarm, else NULL.
 
     Secrets have an issuer's documented shape, or are a random-looking value
-    assigned to a secret's name. False alarms are plain numbers, parts of
+    assigned to a secret's name; a short one may hold a word. False alarms are plain numbers, parts of
     paths and addresses, values under a harmless name, and strings of words.
     """
     return findings.withColumn(
         "label",
         F.when(F.col("value").rlike(ISSUED), 1.0)
         .when(F.expr("secret_name = 1 AND assigned = 1 AND covered < 0.3 AND digits BETWEEN 0.05 AND 0.95 AND n_chars >= 20"), 1.0)
+        .when(F.expr("secret_name = 1 AND assigned = 1 AND covered <= 0.6 AND digits BETWEEN 0.05 AND 0.95 AND n_chars < 16"), 1.0)
         .when(F.expr("digits > 0.95 OR harmless_name = 1 OR covered > 0.6 OR (in_path = 1 AND assigned = 0)"), 0.0),
     )
 
@@ -154,8 +166,19 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mark``, wherever in its text it stands; all columns and rows stay."""
+    """``docs`` with every found secret replaced by ``mark``, wherever in its text it stands; all columns and rows stay.
+
+    Secrets of fewer than 16 characters are replaced only where they are no part of a longer word.
+    """
     secrets = findings.where("is_secret").groupBy(F.col(key).alias("_key")).agg(F.collect_set("value").alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col(text), lambda t, secret: F.replace(t, secret, F.lit(mark)))
+
+    def hide(t: Column, secret: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), secret, F.lit(r"\E(?![\p{L}\p{N}])"))
+        whole = F.regexp_replace(t, alone, F.lit(mark.replace("\\", r"\\").replace("$", r"\$")))
+        return F.when(F.length(secret) < 16, whole).otherwise(F.replace(t, secret, F.lit(mark)))
+
+    # the longest first, so that no secret is cut by another inside it
+    ordered = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(ordered, F.col(text), hide)
     joined = docs.join(secrets, docs[key] == F.col("_key"), "left")
     return joined.withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(clean)).drop("_key", "_secrets")

@@ -170,6 +170,20 @@ def test_copies_of_a_secret_are_no_dictionary(spark):
     assert {r.doc_id for r in found if r.is_secret} == set(range(12))
 
 
+def test_values_under_a_secret_name_stand_alone(spark):
+    # all passwords and keys here are made up for the test
+    key = "9f3b6c01d2e84a75b6c7d8e9f0a1b2c3d4e5f607"
+    texts = ['password = "Winter2024!"', f"API_TOKEN={key}", "pwd: a1,b", "password = getpass()", 'secret="Tr0ub4dor & 3"', f"S3_UPLOAD_API_TOKEN={key}"]
+    rows = [(i, t + " a1b") for i, t in enumerate(texts)] + [(100 + i, f"card {10**15 + i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.scan_secrets(docs)
+    assert {(r.doc_id, r.value) for r in found.collect() if r.is_secret} == {
+        (0, "Winter2024!"), (1, key), (2, "a1"), (4, "Tr0ub4dor & 3"), (5, key)
+    }
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs, found).collect()}
+    assert clean[2] == "pwd: [SECRET],b a1b" and clean[1] == "API_TOKEN=[SECRET] a1b"
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     token_files.write_token_files(docs, scratch_dir)
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
