@@ -20,28 +20,44 @@ from grantline.llm.simhash import simhash_groups
 from grantline.sources.workspace import reliable_checkpoint, work_path
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a stored number ``_row`` for every row, and the same with that number as ``doc_id``.
+
+    Operators run on the second, so that rows without an id or with that of
+    another row are told apart.
+    """
+    rows = reliable_checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows, keyed = _numbered(docs)
+    kept = quality_verdicts(keyed).where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates: that with the smallest id, one without an id only if none has any."""
+    rows, keyed = _numbered(docs)
+    groups = simhash_groups(keyed).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date."""
-    clean = redact_secrets(docs, reliable_checkpoint(scan_secrets(docs)))
+    rows, keyed = _numbered(docs)
+    clean = redact_secrets(rows, reliable_checkpoint(scan_secrets(keyed).withColumnRenamed("doc_id", "_row")), "_row")
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a document taken twice is there twice."""
-    times = mix_sources(docs).where("taken > 0").select("doc_id", F.expr("taken div size").cast("int").alias("_times"))
-    repeated = docs.join(times, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times")))
+    rows, keyed = _numbered(docs)
+    times = mix_sources(keyed).where("taken > 0").select(F.col("doc_id").alias("_row"), F.expr("taken div size").cast("int").alias("_times"))
+    repeated = rows.join(times, "_row").withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times")))
     return repeated.select(docs.columns)
 
 
