@@ -21,6 +21,7 @@ from grantline.llm.simhash import simhash_groups
 from grantline.llm.token_files import read_token_files, write_token_files
 from grantline.llm.toxicity import score_toxicity
 from grantline.llm.vectors import vector_links
+from grantline.llm.warc import archived_pages
 from grantline.sources.workspace import work_path
 
 
@@ -93,3 +94,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in the documents."""
     return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record in newly written web archives, read back."""
+    return archived_pages(_table(spark, data_dir, "pages"), work_path(spark, "page_archives", uuid.uuid4().hex))
