@@ -7,6 +7,7 @@ Commands:
 * ``load CLEAN TABLES``            - publish cleaned tables stored as Parquet below TABLES.
 * ``report TABLES OUT``            - write every report from tables that ``load`` stored.
 * ``refresh FEEDS OUT``            - clean, load and write every report below OUT.
+* ``deliver FEEDS STORE NAME``     - merge the feeds of one delivery into the tables kept in STORE.
 * ``query NAME FEEDS [--show N]``  - run one named query over a feed folder and print rows.
 """
 
@@ -17,6 +18,7 @@ import sys
 
 from grantline.plans import jobs
 from grantline.plans import queries as named
+from grantline.plans.deliveries import apply_delivery, read_delivery
 from grantline.session import job_session
 from grantline.sources.feeds import convert_tsv_feeds
 from grantline.streaming import jobs as streaming
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh")
     r.add_argument("feeds")
     r.add_argument("out")
+    dl = sub.add_parser("deliver")
+    dl.add_argument("feeds")
+    dl.add_argument("store")
+    dl.add_argument("name")
     qu = sub.add_parser("query")
     qu.add_argument("name")
     qu.add_argument("feeds")
@@ -61,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs.build_reports(spark, args.out).show(100, truncate=False)
     elif args.command == "refresh":
         jobs.full_refresh(spark, args.feeds, args.out).show()
+    elif args.command == "deliver":
+        new = apply_delivery(spark, args.store, args.name, read_delivery(spark, args.feeds))
+        print("applied" if new else "was applied before")
     else:
         run = getattr(named, args.name, None) or getattr(streaming, args.name, None)
         if run is None or args.name.startswith("_"):

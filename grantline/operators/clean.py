@@ -65,11 +65,9 @@ def clean_abstracts(raw_abstracts: DataFrame, patents: DataFrame) -> DataFrame:
     return scope_to_patents(raw_abstracts.select(*ABSTRACT_COLUMNS), patents)
 
 
-def named_inventor_rows(
-    raw_inventors: DataFrame, patents: DataFrame, tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """(patent, inventor, display name, place) of in-scope grants, repeats kept."""
-    named = raw_inventors.select(
+def inventor_names(raw_inventors: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """(patent, inventor, display name, place) of all rows."""
+    return raw_inventors.select(
         "patent_id",
         "inventor_id",
         display_name(
@@ -77,7 +75,13 @@ def named_inventor_rows(
         ).alias("name"),
         "location_id",
     )
-    return scope_to_patents(named, patents)
+
+
+def named_inventor_rows(
+    raw_inventors: DataFrame, patents: DataFrame, tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """(patent, inventor, display name, place) of in-scope grants, repeats kept."""
+    return scope_to_patents(inventor_names(raw_inventors, tokens), patents)
 
 
 def clean_inventors(
@@ -96,18 +100,19 @@ def clean_locations(raw_locations: DataFrame) -> DataFrame:
     )
 
 
-def clean_companies(raw_assignees: DataFrame, patents: DataFrame) -> DataFrame:
-    """Distinct (patent, owner, organisation, type) rows of in-scope grants.
-
-    Individual owners (no organisation) drop out; names are kept as written.
-    """
-    orgs = raw_assignees.where(F.col("disambig_assignee_organization").isNotNull()).select(
+def organisations(raw_assignees: DataFrame) -> DataFrame:
+    """(patent, owner, organisation, type) of all owners but individuals, who have no organisation."""
+    return raw_assignees.where(F.col("disambig_assignee_organization").isNotNull()).select(
         "patent_id",
         "assignee_id",
         F.col("disambig_assignee_organization").alias("name"),
         "assignee_type",
     )
-    return scope_to_patents(orgs, patents).distinct()
+
+
+def clean_companies(raw_assignees: DataFrame, patents: DataFrame) -> DataFrame:
+    """Distinct (patent, owner, organisation, type) rows of in-scope grants; names are kept as written."""
+    return scope_to_patents(organisations(raw_assignees), patents).distinct()
 
 
 def readable_filing(applications: DataFrame, first_year: int = FIRST_FILING_YEAR) -> DataFrame:
@@ -126,10 +131,13 @@ def clean_applications(
     keeps one candidate per grant before the shuffle.
     """
     valid = readable_filing(scope_to_patents(raw_applications, patents), first_year)
-    first = valid.groupBy("patent_id").agg(
-        F.min(F.struct("feed_row", "filing_date")).alias("first")
-    )
-    return first.select("patent_id", F.col("first.filing_date").alias("filing_date"))
+    return first_filings(valid).select(*APPLICATION_COLUMNS)
+
+
+def first_filings(applications: DataFrame) -> DataFrame:
+    """(patent, filing date, feed row) of each grant's first record in feed order."""
+    first = applications.groupBy("patent_id").agg(F.min(F.struct("feed_row", "filing_date")).alias("first"))
+    return first.select("patent_id", "first.filing_date", "first.feed_row")
 
 
 def build_relationships(inventors: DataFrame, companies: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
+from grantline.sources.workspace import exists
 
 
 @dataclass(frozen=True)
@@ -166,10 +167,8 @@ DOWNLOAD_SUFFIXES = (".tsv", "_disambiguated.tsv")
 def _download_path(spark: SparkSession, folder: str, table: str) -> str:
     """The file of ``table`` in ``folder``, under whichever of its names is there."""
     paths = [f"{folder.rstrip('/')}/{table}{suffix}" for suffix in DOWNLOAD_SUFFIXES]
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:
-        found = jvm.org.apache.hadoop.fs.Path(path)
-        if found.getFileSystem(conf).exists(found):
+        if exists(spark, path):
             return path
     raise FileNotFoundError(f"none of {', '.join(paths)} exists")
 

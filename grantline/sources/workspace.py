@@ -47,3 +47,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<shared folder>/grantline``."""
     return "/".join([shared_dir(spark), "grantline", *parts])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, in whichever store it lies."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
