@@ -30,16 +30,19 @@ from grantline.sources.tables import publish_table
 from grantline.sources.workspace import exists
 
 #: Grants whose numbers differ in their last digits only share a bucket, so a weekly release touches few.
-LAST_DIGITS = 5
+LAST_DIGITS = 6
 BUCKETS = 4096
+#: One row per delivery: which buckets of each table it touched, and which of them hold rows in its folder.
 LEDGER = "delivery string, version int, folder string, parts array<struct<name:string,touched:array<int>,filled:array<int>>>"
 #: Where a row of a stored table lies; ``waiting`` is 1 until its grant arrives.
 PLACE = "folder string, bucket int, waiting int"
-KEYS = {name: "location_id" if name == "locations" else "patent_id" for name in TABLE_COLUMNS}
 
 
-def bucket_of(key: Column) -> Column:
-    """The bucket of a grant or place by its id."""
+def bucket_of(table: str) -> Column:
+    """The bucket of a row by its grant number; places, which are few, share one."""
+    if table == "locations":
+        return F.lit(0)
+    key = F.col("patent_id")
     return (F.crc32(F.regexp_replace(F.coalesce(key, F.lit("")), f".{{1,{LAST_DIGITS}}}$", "").cast("binary")) % BUCKETS).cast("int")
 
 
@@ -129,17 +132,16 @@ def apply_delivery(
     new = _cleaned(feeds, first_year, first_filing_year)
     folder = f"{len(ledger.deliveries):06d}-{uuid.uuid4().hex}"
 
-    def buckets(rows: list[tuple[str, DataFrame]]) -> list[int]:
-        """Buckets with rows to merge; rows without a grant number never find a grant."""
-        found = [df.where(F.col(KEYS[n]).isNotNull() | F.lit(n == "patents")).select(bucket_of(F.col(KEYS[n])).alias("bucket")) for n, df in rows]
-        return sorted({row.bucket for df in found for row in df.distinct().collect()})
-
-    by_grant = buckets([(n, df) for n, df in new.items() if n != "locations"])
-    touched = dict.fromkeys(TABLE_COLUMNS, by_grant) | {"locations": buckets([(n, df) for n, df in new.items() if n == "locations"])}
+    by_grant = {
+        row.bucket
+        for table, rows in new.items() if table != "locations"
+        for row in rows.select(bucket_of(table).alias("bucket")).distinct().collect()
+    }
+    touched = dict.fromkeys(TABLE_COLUMNS, sorted(by_grant)) | {"locations": [0] if "locations" in new else []}
 
     def merged(table: str) -> DataFrame:
         """All rows of the touched buckets, those of the delivery included."""
-        places = {b: at for b, at in ledger.places[table].items() if b in set(touched[table])}
+        places = {b: at for b, at in ledger.places[table].items() if b in touched[table]}
         old = _read(spark, store, table, places).drop("folder", "bucket", "waiting")
         return old.unionByName(new[table].select(old.columns)) if table in new else old
 
@@ -148,7 +150,7 @@ def apply_delivery(
         if "waiting" not in rows.columns:
             rows = rows.withColumn("waiting", F.lit(0))
         path = f"{store}/{table}/folder={folder}"
-        placed = rows.withColumn("bucket", bucket_of(F.col(KEYS[table]))).repartition("bucket")
+        placed = rows.withColumn("bucket", bucket_of(table)).repartition("bucket")
         placed.write.partitionBy("bucket", "waiting").parquet(path)
         return spark.read.schema(f"{_schema(table)}, bucket int, waiting int").parquet(path)
 

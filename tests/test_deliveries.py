@@ -67,7 +67,7 @@ def test_stopped_delivery_counts_once(spark, scratch_dir, monkeypatch):
 def test_only_touched_buckets_are_rewritten(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     patent = {"patent_type": "utility", "patent_date": "2020-01-07", "patent_title": "Hinge"}
-    for name, number in (("a", "10100001"), ("b", "10200001"), ("c", "10200002")):
+    for name, number in (("a", "10100001"), ("b", "11200001"), ("c", "11200002")):
         folder = write_feeds(f"{scratch_dir}/{name}", {"patents": [patent | {"patent_id": number}]})
         deliveries.apply_delivery(spark, store, name, deliveries.read_delivery(spark, folder))
     places = deliveries.read_ledger(spark, store).places["patents"]
