@@ -8,14 +8,16 @@ null-token rule turns missing-value markers into NULL before any other step.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from grantline.functions.nulls import NULL_TOKENS, apply_null_tokens
+from grantline.sources.records import read_records
 from grantline.sources.workspace import exists
 
 
@@ -119,47 +121,27 @@ def read_feed_tsv(
     path: str,
     columns: Sequence[str] | None,
     tokens: Sequence[str] = NULL_TOKENS,
-    multi_line: bool = True,
+    order: str | None = None,
 ) -> DataFrame:
-    """Read a headed tab-separated feed file, all values as text.
+    """Read a headed tab-separated feed, a file or a folder of files, all values as text.
 
     Columns are picked by header name (``None`` keeps every column). Double
-    quotes enclose fields holding a
-    tab, newline or quote, with inner quotes doubled; backslashes are plain
-    text. ``multi_line`` allows quoted newlines (titles and abstracts have
-    them) at the cost of reading each file in one task, so convert such feeds
-    to Parquet once and clean from there.
+    quotes enclose fields holding a tab, line break or quote, with inner quotes
+    doubled; backslashes are plain text. Files are read in splits of any size,
+    also where quoted fields hold line breaks. ``order``, unless the header has
+    it, adds a column that numbers the records in file order from 0.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", "\t")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    header, records = read_records(spark, path, order)
+    names = next(csv.reader([header], delimiter="\t"))
+    schema = StructType([StructField(name, StringType()) for name in names])
+    options = {"sep": "\t", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST", "maxCharsPerColumn": "-1"}
+    parsed = records.withColumn("record", F.from_csv("record", schema.toDDL(), options))
+    df = parsed.select("record.*", *([order] if order and order not in names else []))
     if columns is not None:
         df = df.select(*columns)
     return apply_null_tokens(df, tokens)
 
 
-def with_file_order(raw: DataFrame, column: str = "feed_row") -> DataFrame:
-    """``raw``, freshly read from text files, with each row's place in the files, counted from 0.
-
-    Files count in the order of their paths. Each split numbers its own rows,
-    and only one row per split is put in order to find how many come before.
-    """
-    split = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")]
-    numbered = raw.select("*", *split, F.monotonically_increasing_id().alias("_id"))
-    splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = F.sum("_n").over(Window.orderBy("_path", "_block")) - F.col("_n")
-    starts = splits.select("_path", "_block", (before - F.col("_first")).alias("_shift"))
-    placed = numbered.join(starts, ["_path", "_block"])
-    return placed.select(*raw.columns, (F.col("_id") + F.col("_shift")).alias(column))
-
-
 #: Bulk downloads call some files by a longer name.
 DOWNLOAD_SUFFIXES = (".tsv", "_disambiguated.tsv")
 
@@ -173,10 +155,6 @@ def _download_path(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"none of {', '.join(paths)} exists")
 
 
-# Feeds whose text fields may hold quoted newlines (titles, abstracts).
-MULTI_LINE_FEEDS = ("patents", "abstracts")
-
-
 def convert_tsv_feeds(
     spark: SparkSession,
     tsv_dir: str,
@@ -201,9 +179,8 @@ def convert_tsv_feeds(
         feed = FEEDS[name]
         named = file_names.get(name)
         src = f"{tsv_dir.rstrip('/')}/{named}" if named else _download_path(spark, tsv_dir, feed.table)
-        raw = read_feed_tsv(spark, src, None, tokens=(), multi_line=name in MULTI_LINE_FEEDS)
-        if "feed_row" in feed.schema.names and "feed_row" not in raw.columns:
-            raw = with_file_order(raw)
+        order = "feed_row" if "feed_row" in feed.schema.names else None
+        raw = read_feed_tsv(spark, src, None, tokens=(), order=order)
         typed = [
             F.col(f.name).try_cast(f.dataType).alias(f.name)
             for f in feed.schema.fields
