@@ -3,11 +3,13 @@
 Commands:
 
 * ``convert TSV FEEDS``             - convert headed TSV feeds into the Parquet feed folder.
+* ``clean-downloads TSV OUT``       - convert headed TSV feeds and write the cleaned tables below OUT.
 * ``clean FEEDS OUT [--abstracts]`` - write the cleaned tables below OUT.
 * ``load CLEAN TABLES``            - publish cleaned tables stored as Parquet below TABLES.
 * ``report TABLES OUT``            - write every report from tables that ``load`` stored.
 * ``refresh FEEDS OUT``            - clean, load and write every report below OUT.
 * ``deliver FEEDS STORE NAME``     - merge the feeds of one delivery into the tables kept in STORE.
+* ``answer TABLES OUT``            - answer the seven questions from tables that ``load`` stored.
 * ``query NAME FEEDS [--show N]``  - run one named query over a feed folder and print rows.
 """
 
@@ -19,6 +21,7 @@ import sys
 from grantline.plans import jobs
 from grantline.plans import queries as named
 from grantline.plans.deliveries import apply_delivery, read_delivery
+from grantline.plans.questions import answer_questions
 from grantline.session import job_session
 from grantline.sources.feeds import convert_tsv_feeds
 from grantline.streaming import jobs as streaming
@@ -44,6 +47,12 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh")
     r.add_argument("feeds")
     r.add_argument("out")
+    cd = sub.add_parser("clean-downloads")
+    cd.add_argument("tsv")
+    cd.add_argument("out")
+    an = sub.add_parser("answer")
+    an.add_argument("tables")
+    an.add_argument("out")
     dl = sub.add_parser("deliver")
     dl.add_argument("feeds")
     dl.add_argument("store")
@@ -67,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.build_reports(spark, args.out).show(100, truncate=False)
     elif args.command == "refresh":
         jobs.full_refresh(spark, args.feeds, args.out).show()
+    elif args.command == "clean-downloads":
+        jobs.clean_downloads(spark, args.tsv, args.out).show()
+    elif args.command == "answer":
+        answer_questions(spark, args.tables, args.out).orderBy("question", "position").show(200, truncate=False)
     elif args.command == "deliver":
         new = apply_delivery(spark, args.store, args.name, read_delivery(spark, args.feeds))
         print("applied" if new else "was applied before")

@@ -97,3 +97,29 @@ def relationship_null_sides(relationships: DataFrame) -> DataFrame:
         F.count_if(F.col("company_id").isNull()).cast("long").alias("n_null_company"),
         F.countDistinct("patent_id").cast("long").alias("n_patents"),
     )
+
+
+def link_audit(rows: DataFrame, column: str, targets: DataFrame, target: str, feed: str) -> DataFrame:
+    """How the values of ``column`` find those of ``target``: one row of counts.
+
+    Both sides are counted per value before they meet, so frequent values are
+    one row each. Zeros where nothing is found.
+    """
+    found = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    known = targets.select(F.col(target).alias("value"), F.lit(True).alias("known")).where("value IS NOT NULL").distinct()
+    met = found.join(known, "value", "full")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    missing = F.col("value").isNotNull() & F.col("known").isNull()
+    return met.agg(
+        total(F.lit(True)).alias("n_rows"),
+        total(F.col("value").isNull()).alias("n_null"),
+        total(missing).alias("n_unmatched"),
+        F.count_if(missing).alias("n_unmatched_values"),
+        F.count_if(F.col("n").isNull()).alias("n_unused"),
+    ).select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), "*")
+
+
+def unmatched_rows(rows: DataFrame, column: str, targets: DataFrame, target: str) -> DataFrame:
+    """The rows, whole, whose value in ``column`` is no value of ``target``; rows without a value are left out."""
+    known = targets.select(F.col(target).alias(column)).distinct()
+    return rows.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(rows.columns)

@@ -19,6 +19,7 @@ from grantline.functions.nulls import EMPTY_ONLY
 from grantline.operators import analytics, clean, reports
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
+from grantline.sources.feeds import FEEDS, convert_tsv_feeds
 from grantline.sources.tables import publish_table, write_lookup_layout
 from grantline.sources.workspace import reliable_checkpoint
 
@@ -118,6 +119,18 @@ def clean_raw_feeds(
     return spark.createDataFrame(counts, TABLE_COUNTS_SCHEMA)
 
 
+def clean_downloads(spark: SparkSession, tsv_dir: str, out_dir: str, **options) -> DataFrame:
+    """:func:`clean_raw_feeds` on the feeds as downloaded: tab-separated files under their published names.
+
+    The files are converted to Parquet below ``<out_dir>/feeds`` once.
+    Applications are numbered in file order where the file does not do so.
+    """
+    feeds = f"{out_dir.rstrip('/')}/feeds"
+    names = [name for name in FEEDS if name != "abstracts" or options.get("include_abstracts")]
+    convert_tsv_feeds(spark, tsv_dir, feeds, names=names)
+    return clean_raw_feeds(spark, feeds, out_dir, **options)
+
+
 def load_clean_tables(
     spark: SparkSession, clean_dir: str, tables_dir: str, fmt: str = "csv"
 ) -> DataFrame:

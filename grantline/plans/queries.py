@@ -11,12 +11,14 @@ there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.nulls import EMPTY_ONLY, NULL_TOKENS
-from grantline.operators import analytics, approx, clean, quality, ranking, reports, trends
-from grantline.plans import jobs
+from grantline.operators import analytics, approx, clean, companies, documents, networks, quality, ranking, reports, trends
+from grantline.plans import jobs, questions
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
 from grantline.sources.feeds import FEEDS, read_feed, read_feed_tsv
@@ -447,3 +449,66 @@ def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the titles and abstracts of a year's grants."""
     c = Cleaned(spark, data_dir)
     return trends.term_trends(c.patents, c.abstracts)
+
+
+def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One portfolio line per company."""
+    c = Cleaned(spark, data_dir)
+    return companies.company_profiles(c.patents, c.inventors, c.locations, c.companies)
+
+
+def company_inventor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inventors each company gained from each other company."""
+    c = Cleaned(spark, data_dir)
+    return companies.company_inventor_flow(c.patents, c.inventors, c.companies)
+
+
+def inventor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-inventors and network of every inventor."""
+    return networks.inventor_networks(Cleaned(spark, data_dir).inventors)
+
+
+def patent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record per grant, written as JSON lines and read back."""
+    c = Cleaned(spark, data_dir)
+    filings = clean.first_filings(clean.readable_filing(c.raw("applications"), c.first_filing_year))
+    found = documents.patent_documents(
+        c.patents, c.raw("abstracts"), filings, clean.inventor_names(c.raw("inventors")), c.locations, clean.organisations(c.raw("assignees"))
+    )
+    path = work_path(spark, "patent_documents", "documents.json")
+    found.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return spark.read.schema(documents.DOCUMENT).json(path)
+
+
+#: Columns of the raw feeds that refer to a column of another feed.
+LINKS = (
+    ("abstracts", "patent_id", "patents", "patent_id"),
+    ("inventors", "patent_id", "patents", "patent_id"),
+    ("assignees", "patent_id", "patents", "patent_id"),
+    ("applications", "patent_id", "patents", "patent_id"),
+    ("inventors", "location_id", "locations", "location_id"),
+    ("assignees", "location_id", "locations", "location_id"),
+)
+
+
+def feed_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the raw feeds' references find their target; rows that find none are written apart, whole, per link."""
+    counts = []
+    tasks = []
+    for name, column, target, key in LINKS:
+        rows, targets = (read_feed(spark, data_dir, feed, columns=()) for feed in (name, target))
+        feed = FEEDS[name].table
+        counts.append(quality.link_audit(rows, column, targets, key, feed))
+        path = work_path(spark, "feed_link_audit", feed, column)
+        lost = quality.unmatched_rows(rows, column, targets, key)
+        tasks.append(lambda lost=lost, path=path: lost.write.mode("overwrite").parquet(path))
+    jobs.run_concurrently(tasks)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def answer_seven_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and load the tables, then answer the seven questions in a session of its own, from the stored tables."""
+    base = work_path(spark, "answer_seven_questions")
+    jobs.clean_raw_feeds(spark, data_dir, f"{base}/clean")
+    jobs.load_clean_tables(spark, f"{base}/clean", f"{base}/tables")
+    return questions.answer_questions(spark.newSession(), f"{base}/tables", f"{base}/answers")
