@@ -23,7 +23,7 @@ from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
 from grantline.sources.feeds import FEEDS, read_feed, read_feed_tsv
 from grantline.sources.tables import lookup, read_lookup_layout, write_lookup_layout
-from grantline.sources.workspace import work_path
+from grantline.sources.workspace import reliable_checkpoint, work_path
 
 # ---------------------------------------------------------------- cleaning
 
@@ -33,9 +33,16 @@ def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "inventors", NULL_TOKENS, columns=())
 
 
+def _stored(spark: SparkSession, query: str, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as the cleaned table, replacing that of an earlier run, and read back."""
+    path = work_path(spark, query, table)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def clean_patents(spark: SparkSession, data_dir: str, first_year: int = clean.FIRST_GRANT_YEAR) -> DataFrame:
-    """Grants from ``first_year`` on, with their grant year."""
-    return Cleaned(spark, data_dir, first_year).patents
+    """Grants from ``first_year`` on, with their grant year, written as a table and read back."""
+    return _stored(spark, "clean_patents", "patents", Cleaned(spark, data_dir, first_year).patents)
 
 
 def in_scope_patent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +56,8 @@ def clean_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patent-inventor rows with display names."""
-    return Cleaned(spark, data_dir).inventors
+    """Distinct patent-inventor rows with display names, written as a table and read back."""
+    return _stored(spark, "clean_inventors", "inventors", Cleaned(spark, data_dir).inventors)
 
 
 def clean_inventors_keep_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +71,8 @@ def clean_inventors_keep_tokens(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct place-country pairs."""
-    return Cleaned(spark, data_dir).locations
+    """Distinct place-country pairs, written as a table and read back."""
+    return _stored(spark, "clean_locations", "locations", Cleaned(spark, data_dir).locations)
 
 
 def clean_locations_keep_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +81,18 @@ def clean_locations_keep_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patent-company rows of organisations."""
-    return Cleaned(spark, data_dir).companies
+    """Distinct patent-company rows of organisations, written as a table and read back."""
+    return _stored(spark, "clean_companies", "companies", Cleaned(spark, data_dir).companies)
 
 
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first valid application record of each in-scope grant."""
-    return Cleaned(spark, data_dir).applications
+    """The first valid application record of each in-scope grant, written as a table and read back."""
+    return _stored(spark, "clean_applications", "applications", Cleaned(spark, data_dir).applications)
 
 
 def build_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All inventor-company combinations per in-scope grant."""
-    return Cleaned(spark, data_dir).relationships
+    """All inventor-company combinations per in-scope grant, written as a table and read back."""
+    return _stored(spark, "build_relationships", "relationships", Cleaned(spark, data_dir).relationships)
 
 
 def read_patent_feed_tsv(spark: SparkSession, tsv_path: str) -> DataFrame:
@@ -222,9 +229,13 @@ def inventor_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _lists(spark: SparkSession, data_dir: str, persist: bool = False) -> jobs.ReportLists:
+def _lists(spark: SparkSession, data_dir: str, persist: bool = False, clean_once: bool = True) -> jobs.ReportLists:
+    """The reports' inputs. Inventors and companies are cleaned once where several lists need them."""
     c = Cleaned(spark, data_dir)
-    return jobs.report_lists(c.patents, c.inventor_links, c.locations, c.companies, persist)
+    people, owners = c.inventor_links, c.companies
+    if clean_once:
+        people, owners = jobs.run_concurrently([lambda: reliable_checkpoint(c.inventors), lambda: reliable_checkpoint(owners)])
+    return jobs.report_lists(c.patents, people, c.locations, owners, persist)
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,12 +246,12 @@ def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-10 country's share of the top-10 total."""
-    return reports.country_share(_lists(spark, data_dir).countries)
+    return reports.country_share(_lists(spark, data_dir, clean_once=False).countries)
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plot-ready bar and line chart rows."""
-    lists = _lists(spark, data_dir)
+    lists = _lists(spark, data_dir, clean_once=False)
     return reports.chart_series(lists.inventors, lists.companies, lists.yearly)
 
 
@@ -265,15 +276,16 @@ def summary_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and kept by each cleaning stage."""
     c = Cleaned(spark, data_dir)
-    link_inputs = c.inventors.select(F.lit(1).alias("x")).unionByName(c.companies.select(F.lit(1).alias("x")))
+    people, owners = jobs.run_concurrently([lambda: reliable_checkpoint(c.inventors), lambda: reliable_checkpoint(c.companies)])
+    link_inputs = people.select(F.lit(1).alias("x")).unionByName(owners.select(F.lit(1).alias("x")))
     return quality.stage_row_counts(
         {
             "patents": (c.raw("patents", ["patent_id"]), c.patents),
-            "inventors": (c.raw("inventors", ["patent_id"]), c.inventors),
+            "inventors": (c.raw("inventors", ["patent_id"]), people),
             "locations": (c.raw("locations", ["location_id"]), c.locations),
-            "companies": (c.raw("assignees", ["patent_id"]), c.companies),
+            "companies": (c.raw("assignees", ["patent_id"]), owners),
             "applications": (c.raw("applications", ["patent_id"]), c.applications),
-            "relationships": (link_inputs, c.relationships),
+            "relationships": (link_inputs, clean.build_relationships(people, owners)),
         }
     )
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from grantline.operators import clean
 from grantline.plans import queries as q
 from grantline.sources import files
 from grantline.sources.feeds import read_feed_tsv
+from grantline.sources.workspace import work_path
+from tests.compare import as_multiset, rows_of_spark
+from tests.fixtures import edge_feeds, write_feeds
 
 # Invented grant rows whose titles hold the characters CSV/TSV quoting must survive.
 TRICKY_TITLES = [
@@ -137,3 +142,15 @@ def test_convert_tsv_feeds_round_trip(spark, tmp_path):
         a = sorted(map(tuple, getattr(named, name)(spark, out).collect()), key=repr)
         b = sorted(map(tuple, getattr(named, name)(spark, feeds).collect()), key=repr)
         assert a == b, name
+
+
+@pytest.mark.parametrize("query, table", [
+    (q.clean_patents, "patents"), (q.clean_inventors, "inventors"), (q.clean_locations, "locations"),
+    (q.clean_companies, "companies"), (q.clean_applications, "applications"), (q.build_relationships, "relationships"),
+])
+def test_cleaned_table_is_stored_and_replaced(spark, tmp_path, query, table):
+    feeds = write_feeds(str(tmp_path / "feeds"), edge_feeds())
+    query(spark, feeds)
+    found = rows_of_spark(query(spark, feeds))
+    stored = spark.read.parquet(work_path(spark, query.__name__, table))
+    assert found and as_multiset(rows_of_spark(stored)) == as_multiset(found)
