@@ -38,8 +38,8 @@ BLOCK_IDS = 1 << 19
 CUTS = re.compile(r" ?\S+|\s+(?= \S)|\s+\S*")
 #: Words of one space and no other, and how the vocabulary writes that space.
 SPACED, SPACE = re.compile(r" \S+"), "\u0120"
-#: Words whose ids a task remembers before it starts afresh.
-CACHE = 500_000
+#: Words whose ids a task remembers before it starts afresh, at about 200 bytes each.
+CACHE = 1_500_000
 
 
 def default_tokenizer() -> str:
@@ -281,9 +281,9 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
                     [
                         pa.array([block["part"]] * n, pa.int64()), pa.array([block["block"]] * n, pa.int64()),
                         pa.array(block["keys"], pa.int64()), pa.array(begins, pa.int64()), pa.array(found, pa.binary()),
-                        pa.array(list(map(crc32, found)), pa.int64()),
+                        pa.array(block["sizes"], pa.int64()), pa.array(list(map(crc32, found)), pa.int64()),
                     ],
-                    ["part", "block", "key", "within", "ids", "ids_crc32"],
+                    ["part", "block", "key", "within", "ids", "n_tokens", "ids_crc32"],
                 )
 
     sizes = blocks.select("part", "block", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
@@ -293,11 +293,11 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     offsets = reliable_checkpoint(
         sizes.withColumn("of_block", inside).join(earlier, "part").select("part", "block", (F.col("of_block") + F.col("of_part")).alias("before"))
     )
-    documents = blocks.mapInArrow(expand, "part long, block long, key long, within long, ids binary, ids_crc32 long")
+    documents = blocks.mapInArrow(expand, "part long, block long, key long, within long, ids binary, n_tokens long, ids_crc32 long")
     return documents.join(offsets, ["part", "block"]).select(
         F.col("key").alias(key),
         (F.col("before") + F.col("within")).alias("start"),
         "ids",
-        F.expr("cast(length(ids) / 4 AS long)").alias("n_tokens"),
+        "n_tokens",
         "ids_crc32",
     )
