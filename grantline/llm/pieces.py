@@ -267,17 +267,9 @@ def _lists(ids: np.ndarray, counts: np.ndarray, missing: np.ndarray) -> pa.Array
     return pa.ListArray.from_arrays(offsets, pa.array(ids), mask=pa.array(missing))
 
 
-def encode_pieces(key: Column, text: Column, model: str | None = None, smoothing: float = 0.5, seed: int = 1) -> Column:
-    """Piece ids of ``text`` as an array, one segmentation sampled per row.
+def _encoder(table: PieceTable):
+    """Encodes an array of row seeds and one of texts to lists of ids."""
 
-    Smaller ``smoothing`` makes rare pieces and longer spellings likelier. The
-    draw depends on ``key`` and ``seed`` alone: rows that repeat a key and text
-    get the same ids, and a NULL key counts as a key. NULL texts give NULL,
-    empty ones an array with the bare word mark.
-    """
-    table = PieceTable.load(model or default_model(), smoothing)
-
-    @F.arrow_udf("array<int>")
     def encode(seeds: pa.Array, texts: pa.Array) -> pa.Array:
         seeds = seeds.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         parts, at = [], 0
@@ -293,21 +285,62 @@ def encode_pieces(key: Column, text: Column, model: str | None = None, smoothing
             at = end
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
+    return encode
+
+
+def _decoder(surfaces: list[bytes]):
+    """Decodes an array of lists of ids to texts, one by one."""
+
+    def decode(lists: pa.Array) -> Iterator[str | None]:
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        for start, end, valid in zip(offsets, offsets[1:], np.asarray(lists.is_valid())):
+            spelt = b"".join([surfaces[i] for i in ids[start:end].tolist()])
+            yield spelt[1:].decode("utf-8", "replace") if valid else None
+
+    return decode
+
+
+def encode_pieces(key: Column, text: Column, model: str | None = None, smoothing: float = 0.5, seed: int = 1) -> Column:
+    """Piece ids of ``text`` as an array, one segmentation sampled per row.
+
+    Smaller ``smoothing`` makes rare pieces and longer spellings likelier. The
+    draw depends on ``key`` and ``seed`` alone: rows that repeat a key and text
+    get the same ids, and a NULL key counts as a key. NULL texts give NULL,
+    empty ones an array with the bare word mark.
+    """
+    run = _encoder(PieceTable.load(model or default_model(), smoothing))
+
+    @F.arrow_udf("array<int>")
+    def encode(seeds: pa.Array, texts: pa.Array) -> pa.Array:
+        return run(seeds, texts)
+
     # not for its results, which are fixed, but so that Spark runs it once where a query uses the column twice
     return encode.asNondeterministic()(F.xxhash64(F.lit(seed), key), text)
 
 
 def decode_pieces(pieces: Column, model: str | None = None) -> Column:
     """The text that an array of piece ids stands for; NULL stays NULL."""
-    surfaces = PieceTable.load(model or default_model(), 1.0).surfaces
+    run = _decoder(PieceTable.load(model or default_model(), 1.0).surfaces)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        texts = []
-        for start, end, valid in zip(offsets, offsets[1:], np.asarray(lists.is_valid())):
-            spelt = b"".join([surfaces[i] for i in ids[start:end].tolist()])
-            texts.append(spelt[1:].decode("utf-8", "replace") if valid else None)
-        return pa.array(texts, pa.string())
+        return pa.array(list(run(lists)), pa.string())
 
     return decode(pieces)
+
+
+def checked_pieces(key: Column, text: Column, model: str | None = None, smoothing: float = 0.5, seed: int = 1) -> Column:
+    """``struct(pieces, lossless)``: :func:`encode_pieces`, and whether the ids decode to the same text.
+
+    Both steps share a Python worker, which spares a second one and the way there.
+    """
+    table = PieceTable.load(model or default_model(), smoothing)
+    encode, decode = _encoder(table), _decoder(table.surfaces)
+
+    @F.arrow_udf("pieces array<int>, lossless boolean")
+    def check(seeds: pa.Array, texts: pa.Array) -> pa.Array:
+        lists = encode(seeds, texts)
+        same = [text.as_py() == found for text, found in zip(texts, decode(lists))]
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["pieces", "lossless"])
+
+    return check.asNondeterministic()(F.xxhash64(F.lit(seed), key), text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grantline.llm.licenses import scan_licenses
 from grantline.llm.mixing import mix_sources
 from grantline.llm.pages import extract_pages
-from grantline.llm.pieces import decode_pieces, encode_pieces
+from grantline.llm.pieces import checked_pieces
 from grantline.llm.quality import quality_verdicts
 from grantline.llm.secrets import scan_secrets
 from grantline.llm.simhash import simhash_groups
@@ -46,13 +46,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_pieces(docs: DataFrame) -> DataFrame:
     """Sampled piece ids of each document, their number, and whether they decode to the same text."""
-    encoded = docs.select("doc_id", "text", encode_pieces(F.col("doc_id"), F.col("text")).alias("pieces"))
-    return encoded.select(
-        "doc_id",
-        "pieces",
-        F.coalesce(F.array_size("pieces"), F.lit(0)).alias("n_pieces"),
-        decode_pieces(F.col("pieces")).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = docs.select("doc_id", checked_pieces(F.col("doc_id"), F.col("text")).alias("found"))
+    return encoded.select("doc_id", "found.pieces", F.coalesce(F.array_size("found.pieces"), F.lit(0)).alias("n_pieces"), "found.lossless")
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

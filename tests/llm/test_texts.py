@@ -115,6 +115,14 @@ def test_pieces_are_lossless_and_fixed_by_key(docs):
     assert all(model.decode(r.pieces) == r.text for r in rows if r.text and r.doc_id < 240)
 
 
+def test_checked_pieces_are_the_encoded_ones(docs):
+    both = docs.select(
+        "text", pieces.encode_pieces(F.col("doc_id"), F.col("text")).alias("pieces"), pieces.checked_pieces(F.col("doc_id"), F.col("text")).alias("found")
+    )
+    for row in both.collect():
+        assert row.found.pieces == row.pieces and row.found.lossless
+
+
 def test_pieces_are_drawn_by_weight():
     table = pieces.PieceTable.load(pieces.default_model(), 0.5)
     model = SentencePieceProcessor(model_file=pieces.default_model())
@@ -259,12 +267,23 @@ def test_page_text_without_menus(spark):
     for i in range(40):
         assert got[i].text == f"Title {i} & co\nSome long text, here.\nMore text for page {i}, with words."
         assert got[i].n_chars == len(got[i].text)
-    assert [got[i].text for i in (40, 41, 43)] == ["", "", ""]
+    assert [got[i].text for i in (40, 41, 42, 43)] == [""] * 4
 
 
 def test_text_after_custom_and_self_closing_elements_stays():
-    html = '<p>one<svg-icon></svg-icon>two<svg class="a>b"/>three<title-bar>four</title-bar><math />five<svg><path/>x</svg>six'
-    assert " ".join(pages.parse_page(html).texts).split() == ["one", "two", "three", "four", "fivesix"]
+    html = '<p>one <svg-icon></svg-icon>two <svg class="a>b"/>three <title-bar>four</title-bar> <math />five <svg><path/>x</svg>six'
+    assert pages.parse_page(html).texts == ["one two three four five six"]
+
+
+def test_elements_within_a_line_and_around_blocks():
+    html = "<p>one <x-icon></x-icon>two <picture><img></picture>three <ruby>kan<rt>ji</rt></ruby></p>"
+    assert pages.parse_page(html).texts == ["one two three kanji"]
+    assert pages.parse_page("<x-page><x-top>top</x-top><p>text</x-page>rest").texts == ["top", "text", "rest"]
+
+
+@pytest.mark.parametrize("end", ['<div class="x', "<p", "</artic", "<!DOCTYPE ht", '<a href="http://x.example/'])
+def test_markup_cut_by_the_end_of_a_page_goes(end):
+    assert pages.parse_page(f"<p>a < b text{end}").texts == ["a < b text"]
 
 
 def test_empty_tables_give_no_rows(spark, empty, scratch_dir):
