@@ -89,6 +89,7 @@ def mix_sources(
     most: float = 2,
     seed: int = 7,
     passes: int = 3,
+    draw: str | None = None,
 ) -> DataFrame:
     """``(key, size, source_size, target, taken)``: how many words the mix takes of every row.
 
@@ -96,7 +97,8 @@ def mix_sources(
     target of several times its size gives all its rows that many whole times,
     and rows below its hash threshold once more. What the threshold row would
     overshoot is filled in further passes by rows that still fit. The same
-    rows and seed give the same mix. NULL and empty texts have size 0 and are
+    rows and seed give the same mix; rows are drawn by the hash of ``key``, or
+    of ``draw`` if keys differ from run to run. NULL and empty texts have size 0 and are
     taken 0 words; NULL is a source of its own; rows that repeat a key are
     taken or left together; an empty table gives no rows.
     """
@@ -105,7 +107,7 @@ def mix_sources(
             F.col(key).alias("key"),
             F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - BUCKET_BITS * LEVELS).alias("h"),
+            F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(draw or key)), 64 - BUCKET_BITS * LEVELS).alias("h"),
         )
     )
     targets = reliable_checkpoint(
