@@ -21,44 +21,50 @@ from grantline.sources.workspace import reliable_checkpoint, work_path
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with a stored number ``_row`` for every row, and the same with that number as ``doc_id``.
+    """``docs`` as ``row``, a stored number, and ``doc``, the whole row; and ``docs`` with that number as ``doc_id``.
 
     Operators run on the second, so that rows without an id or with that of
     another row are told apart.
     """
-    rows = reliable_checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
-    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
+    rows = reliable_checkpoint(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    return rows, rows.select(*(F.col("row").alias(c) if c == "doc_id" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
     rows, keyed = _numbered(docs)
-    kept = quality_verdicts(keyed).where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = quality_verdicts(keyed).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id, one without an id only if none has any."""
     rows, keyed = _numbered(docs)
-    groups = simhash_groups(keyed).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = simhash_groups(keyed).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first).select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date."""
     rows, keyed = _numbered(docs)
-    clean = redact_secrets(rows, reliable_checkpoint(scan_secrets(keyed).withColumnRenamed("doc_id", "_row")), "_row")
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    findings = reliable_checkpoint(scan_secrets(keyed).withColumnRenamed("doc_id", "row"))
+    clean = redact_secrets(rows.select("row", "doc", "doc.text"), findings, "row")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: a document taken twice is there twice."""
-    rows, keyed = _numbered(docs)
-    times = mix_sources(keyed).where("taken > 0").select(F.col("doc_id").alias("_row"), F.expr("taken div size").cast("int").alias("_times"))
-    repeated = rows.join(times, "_row").withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(docs.columns)
+    """Documents as often as the mix takes them: a document taken twice is there twice.
+
+    Ids and texts alone decide, so the same documents in another order or
+    other files give the same mix.
+    """
+    rows, _ = _numbered(docs)
+    sized = rows.select("row", "doc.text", "doc.source", F.xxhash64("doc.doc_id", "doc.text").alias("draw"))
+    taken = mix_sources(sized, "row", draw="draw").where("taken > 0").select("row", F.expr("taken div size").cast("int").alias("times"))
+    return rows.join(taken, "row").withColumn("turn", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
