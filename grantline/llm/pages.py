@@ -25,7 +25,7 @@ MARKUP = re.compile(
     r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|math)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|</?[a-zA-Z][^>]*+>|<[!?][^>]*+>",
+    r"|</?[a-zA-Z][^>]*+>|<[!?][^>]*+>|<[/!?]?[a-zA-Z][^>]*+\Z",
     re.S | re.I,
 )
 ATTRIBUTES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -33,6 +33,9 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: These, and elements a page names itself, can hold blocks, but belong to the line within an element of text.
+SOFT = frozenset("picture ruby rb rp rt rtc".split())
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose open paragraph or item ends where these begin.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -119,6 +122,9 @@ def parse_page(html: str) -> Page:
             add(" ")
         if tag in INLINE or tag == "br":
             continue
+        if (tag in SOFT or "-" in tag) and elements[stack[-1]].tag in TEXT:
+            if not closing or all(elements[i].tag != tag for i in stack):
+                continue
         close_run()
         link_depth = 0
         if closing:
@@ -252,7 +258,7 @@ class BoostedTrees:
 
 
 def train_page_model(pages: DataFrame, html: str = "html", most_pages: int = 500) -> BoostedTrees | None:
-    """Trees learned from at most ``most_pages`` pages, chosen by hash, that name their parts.
+    """Trees learned from at most ``most_pages`` different pages, chosen by hash, that name their parts.
 
     Runs inside elements named as main text, or as something else, are the
     examples. Each counts twice more: with its name hidden, so that the trees
@@ -260,8 +266,10 @@ def train_page_model(pages: DataFrame, html: str = "html", most_pages: int = 500
     looks of another run, so that a name outweighs looks. None if the pages
     have no examples of both kinds.
     """
-    sample = pages.where(F.length(html) > 0).select(html).orderBy(F.xxhash64(html)).limit(most_pages)
-    features = [run_features(parse_page(row[0])) for row in sample.toLocalIterator()]
+    hashed = pages.where(F.length(html) > 0).select(html, F.xxhash64(html).alias("_hash"))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(most_pages).agg(F.max("_hash")).first()[0]
+    sample = hashed.where(F.col("_hash") <= F.lit(last)).groupBy("_hash").agg(F.first(html)).orderBy("_hash")
+    features = [run_features(parse_page(row[1])) for row in sample.toLocalIterator()]
     x = np.concatenate([np.empty((0, FEATURES)), *features])
     x = x[x[:, -1] != 0]
     y = (x[:, -1] > 0).astype(float)
