@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.nulls import EMPTY_ONLY, NULL_TOKENS
-from grantline.operators import analytics, approx, clean, companies, documents, networks, quality, ranking, reports, trends
+from grantline.operators import analytics, approx, clean, companies, documents, networks, places, quality, ranking, reports, trends
 from grantline.plans import jobs, questions
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
@@ -524,3 +524,9 @@ def answer_seven_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.clean_raw_feeds(spark, data_dir, f"{base}/clean")
     jobs.load_clean_tables(spark, f"{base}/clean", f"{base}/tables")
     return questions.answer_questions(spark.newSession(), f"{base}/tables", f"{base}/answers")
+
+
+def innovation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants and inventors within 50 km of every place where inventors live."""
+    c = Cleaned(spark, data_dir)
+    return places.innovation_hotspots(c.inventors, c.raw("locations", ["location_id", "latitude", "longitude"]))
