@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantline.operators.analytics import inventor_patent_counts
 from grantline.sources.workspace import reliable_checkpoint
 
 #: Keys with more rows than this share of all (and than LARGE) are few enough to broadcast.
@@ -82,3 +83,37 @@ def inventor_networks(inventors: DataFrame) -> DataFrame:
         F.coalesce("component", "inventor_id").alias("network_id"),
         F.coalesce("network_size", F.lit(1)).alias("network_size"),
     )
+
+
+#: Steps between two looks at how much has changed.
+STEPS = 5
+
+
+def inventor_influence(inventors: DataFrame, damping: float = 0.85, error: float = 0.01) -> DataFrame:
+    """``(inventor_id, name, influence)``: how central everyone is among co-inventors, 1 on average.
+
+    Everyone has ``1 - damping`` of their own and passes ``damping`` of their
+    influence on to co-inventors, by the number of grants shared with each. In
+    one grant all get the same from each other, so a step needs each grant's
+    sum only, never its pairs. Steps end when no value can be further than the
+    share ``error`` from the exact one: a step brings the largest relative
+    error down at least by the factor ``1 - (1 - damping) / largest influence``.
+    """
+    members = reliable_checkpoint(inventors.where("inventor_id IS NOT NULL").select("patent_id", "inventor_id").distinct())
+    grant, person = Window.partitionBy("patent_id"), Window.partitionBy("inventor_id")
+    ties = members.withColumn("others", F.count("*").over(grant) - 1).where("others > 0")
+    ties = ties.withColumn("strength", F.sum("others").over(person)).drop("others")
+    ties = reliable_checkpoint(ties.withColumn("influence", F.lit(1.0)))
+    while True:
+        for _ in range(STEPS):
+            passed = F.col("influence") / F.col("strength")
+            got = F.sum("passed").over(grant) - F.col("passed")
+            ties = ties.withColumn("before", F.col("influence")).withColumn("passed", passed).withColumn("got", got)
+            ties = ties.withColumn("influence", 1 - damping + damping * F.sum("got").over(person)).drop("passed", "got")
+        ties = reliable_checkpoint(ties)
+        change, most = ties.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1)), F.max("influence")).first()
+        if change is None or change * (most / (1 - damping)) <= error / 2:
+            break
+    found = ties.groupBy("inventor_id").agg(F.max("influence").alias("influence"))
+    names = inventor_patent_counts(inventors).where("inventor_id IS NOT NULL").select("inventor_id", "name")
+    return names.join(found, "inventor_id", "left").fillna(1.0, ["influence"])

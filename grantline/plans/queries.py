@@ -530,3 +530,8 @@ def innovation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants and inventors within 50 km of every place where inventors live."""
     c = Cleaned(spark, data_dir)
     return places.innovation_hotspots(c.inventors, c.raw("locations", ["location_id", "latitude", "longitude"]))
+
+
+def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central every inventor is among co-inventors."""
+    return networks.inventor_influence(Cleaned(spark, data_dir).inventors)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from grantline.operators import networks
@@ -69,3 +70,25 @@ def test_long_chain_and_large_team(spark, monkeypatch):
 def test_no_inventors(spark):
     assert networks.inventor_networks(spark.createDataFrame([], INVENTORS)).count() == 0
     assert networks.inventor_networks(spark.createDataFrame([("p", None, None, None)], INVENTORS)).count() == 0
+    assert networks.inventor_influence(spark.createDataFrame([], INVENTORS)).count() == 0
+
+
+def test_influence_solves_its_equations(spark):
+    rows = random_rows(7, 120, 90) + [("alone", "z", "Ann", None)]
+    rows += [(f"star{i}", who, None, None) for i in range(40) for who in ("hub", f"s{i}")]
+    people = sorted({r[1] for r in rows if r[1] is not None})
+    place = {who: at for at, who in enumerate(people)}
+    member = np.zeros((len({r[0] for r in rows}), len(people)))
+    grants = {name: at for at, name in enumerate(sorted({r[0] for r in rows}))}
+    for grant, who, *_ in rows:
+        if who is not None:
+            member[grants[grant], place[who]] = 1
+    strength = member.T @ member
+    np.fill_diagonal(strength, 0)
+    passed = strength / np.maximum(1, strength.sum(axis=0))
+    exact = np.linalg.solve(np.eye(len(people)) - 0.85 * passed, np.full(len(people), 0.15))
+    exact[strength.sum(axis=0) == 0] = 1
+    got = {r.inventor_id: r.influence for r in networks.inventor_influence(spark.createDataFrame(rows, INVENTORS)).collect()}
+    assert set(got) == set(people)
+    assert max(abs(got[who] / exact[place[who]] - 1) for who in people) < 0.01
+    assert np.mean(list(got.values())) == pytest.approx(1, abs=0.01)
