@@ -535,3 +535,9 @@ def innovation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central every inventor is among co-inventors."""
     return networks.inventor_influence(Cleaned(spark, data_dir).inventors)
+
+
+def likely_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of company ids whose names are equal or one typing error apart."""
+    c = Cleaned(spark, data_dir)
+    return companies.likely_duplicates(c.companies, c.inventors)

@@ -8,6 +8,7 @@ import os
 import random
 import subprocess
 import sys
+import unicodedata
 
 from grantline.operators import companies, documents, quality
 from grantline.plans import jobs, queries, questions
@@ -119,3 +120,36 @@ def test_questions_in_a_process_of_their_own(spark, tmp_path):
         stored = spark.read.schema(questions.ANSWER).parquet(str(tmp_path / "out" / question)).orderBy("position").collect()
         assert [r.fields for r in stored] == rows
         assert [r.position for r in stored] == list(range(1, len(rows) + 1))
+
+
+def one_error_apart(a: str, b: str) -> bool:
+    """Whether one character inserted, removed or replaced turns ``a`` into ``b``, by trying every place."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return any(a == b[:i] + b[i + 1 :] for i in range(len(b)))
+
+
+def test_names_one_error_apart(spark):
+    chosen = random.Random(3)
+    names = ["Acme, Inc.", "ACME INC", "Acne Inc", "Acmé Inc", "Acme\u0301 Inc", "A.", "B", "", "?!", None, "Acme Incs", "Äcme Incs"]
+    names += ["".join(chosen.choices("ab", k=chosen.randint(1, 5))) for _ in range(40)]
+    owners = [(str(n % 30), f"c{n:02}" if n != 6 else None, name, None) for n, name in enumerate(names)] + [("1", "c00", "Other name", None)]
+    people = [(str(n), f"i{n % 7}", None, None) for n in range(30)] + [("2", None, None, None), ("1", "i3", None, None)]
+    cores: dict[str, set] = {}
+    worked: dict[str, set] = {}
+    for patent, company, name, _ in owners:
+        core = "".join(c for c in unicodedata.normalize("NFC", (name or "").lower()) if unicodedata.category(c)[0] in "LMN")
+        if company and core:
+            cores.setdefault(company, set()).add(core)
+        if company:
+            worked.setdefault(company, set()).update(i for p, i, _, _ in people if p == patent and i)
+    want = {}
+    for a in cores:
+        for b in cores:
+            near = any(one_error_apart(x, y) for x in cores[a] for y in cores[b])
+            if a < b and (near or cores[a] & cores[b]):
+                want[a, b] = (0 if cores[a] & cores[b] else 1, len(worked[a] & worked[b]))
+    got = companies.likely_duplicates(spark.createDataFrame(owners, COMPANIES), spark.createDataFrame(people, INVENTORS)).collect()
+    assert len(got) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in got} == want
