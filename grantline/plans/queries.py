@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.nulls import EMPTY_ONLY, NULL_TOKENS
-from grantline.operators import analytics, approx, clean, companies, documents, networks, places, quality, ranking, reports, trends
+from grantline.operators import (
+    analytics, approx, clean, companies, documents, matching, networks, places, quality, ranking, reports, trends, wording,
+)
 from grantline.plans import jobs, questions
 from grantline.plans.cleaned import Cleaned
 from grantline.sources import files
@@ -541,3 +543,15 @@ def likely_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of company ids whose names are equal or one typing error apart."""
     c = Cleaned(spark, data_dir)
     return companies.likely_duplicates(c.companies, c.inventors)
+
+
+def link_new_inventors(spark: SparkSession, data_dir: str, new_from: int = 2025) -> DataFrame:
+    """The known ids of the people named on grants from ``new_from`` on, found without those grants' own ids."""
+    c = Cleaned(spark, data_dir)
+    return matching.link_new_inventors(c.patents, c.inventors, new_from)
+
+
+def prior_art_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every grant the five grants of earlier years that are most like it in wording."""
+    c = Cleaned(spark, data_dir)
+    return wording.prior_art_candidates(c.patents, c.abstracts)
