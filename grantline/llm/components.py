@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantline.sources.workspace import reliable_checkpoint
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Per node ``a`` the smallest ``b`` it is linked with."""
-    return reliable_checkpoint(edges.groupBy("a").agg(F.min("b").alias("low")))
+from grantline.operators import networks
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,32 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node reachable. Links may repeat and point
     either way; links with a NULL side are ignored and a link of a node with
-    itself yields that node alone. No links give no rows.
-
-    Two steps alternate until nothing changes: every node passes its larger
-    neighbours on to its smallest neighbour, then its smaller neighbours. Each
-    keeps the components intact, and a chain of n nodes becomes a star in
-    about log n rounds. Every round is written to the checkpoint folder, so a
-    lost executor costs one round at most, and links stay far below pairs.
+    itself yields that node alone. No links give no rows. Every round is
+    written to the checkpoint folder, so a lost executor costs one round at
+    most, and the links of a node with very many are joined where they are.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL").select(
-        F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b")
-    )
-    edges = reliable_checkpoint(links.distinct())
-    alone = edges.where("a = b").select("a", "b")
-    edges, before = edges.where("a > b"), None
-    while True:
-        summary = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if summary == before or not summary[0]:
-            break
-        before = summary
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = _lowest_neighbours(both).select("a", F.least("a", "low").alias("low"))
-        larger = reliable_checkpoint(
-            both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        )
-        low = _lowest_neighbours(larger)
-        smaller = larger.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = reliable_checkpoint(smaller.union(low.select("a", F.col("low").alias("b"))).distinct())
-    stars = edges.union(alone).union(edges.select("b", "b"))
-    return stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    links = links.where("a IS NOT NULL AND b IS NOT NULL").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    alone = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    found = networks.connected_components(links).union(alone)
+    return found.groupBy("node").agg(F.min("component").alias("component"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantline.llm.components import connected_components
+from grantline.operators.networks import join_counted
 from grantline.sources.workspace import reliable_checkpoint
 
 BITS = 64
@@ -129,7 +130,7 @@ def fingerprint_links(fps: DataFrame, radius: int = 4, largest_bucket: int = 204
         F.xxhash64("i", F.expr("fp & mask")).alias("bucket"), "fp"
     )
     sizes = reliable_checkpoint(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    shared = reliable_checkpoint(placed.join(sizes, "bucket"))
+    shared = reliable_checkpoint(join_counted(placed, sizes, "bucket", "n"))
     small = shared.where(F.col("n") <= largest_bucket).groupBy("bucket").agg(F.collect_list("fp").alias("fps"))
     links = small.select("fps").mapInArrow(_links_in_bucket(radius), "a long, b long")
     dense = shared.where(F.col("n") > largest_bucket).select("fp").distinct()
@@ -150,13 +151,13 @@ def simhash_groups(
     table gives no rows.
     """
     docs = reliable_checkpoint(fingerprints(docs, key, text, words))
-    classes = reliable_checkpoint(docs.groupBy("fp").agg(F.min("key").alias("first")))
+    classes = reliable_checkpoint(docs.groupBy("fp").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
     groups = connected_components(fingerprint_links(classes.select("fp"), radius, largest_bucket))
-    classes = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
-    lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = reliable_checkpoint(classes.join(lowest, "component").select("fp", "component_id"))
-    return docs.join(classes, "fp").select(
+    classes = reliable_checkpoint(classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    ))
+    lowest = reliable_checkpoint(classes.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("n")))
+    classes = reliable_checkpoint(join_counted(classes, lowest, "component", "n").select("fp", "copies", "component_id"))
+    return join_counted(docs, classes, "fp", "copies").select(
         F.col("key").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

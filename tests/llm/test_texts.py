@@ -247,16 +247,35 @@ def test_toxic_texts_are_found_when_held_out(spark, docs, words):
     assert (segment.first, segment.last) == (70, 72)
 
 
+def _all_segments(scores: list[float], start: int = 0) -> list[tuple[int, int]]:
+    """The best cut (the shortest of equal ones), then those of what is left and right of it."""
+    cuts = [(sum(scores[a:b]), a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    best, size, first = max(cuts, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    a, b = -first, -first - size
+    return [*_all_segments(scores[:a], start), (start + a, start + b - 1), *_all_segments(scores[b:], start + b)]
+
+
 def test_segments_match_all_cuts():
     chosen = random.Random(9)
-    for _ in range(200):
-        scores = [chosen.choice([-2.0, -1.0, 1.0, 1.5, 3.0]) for _ in range(12)]
-        best = max(sum(scores[a:b]) for a in range(12) for b in range(a + 1, 13))
-        found = toxicity.top_segments(scores, list(range(12)))
-        assert max((s for s, _, _ in found), default=max(scores)) == pytest.approx(best)
+    for _ in range(300):
+        scores = [chosen.choice([-1, 1]) * chosen.random() for _ in range(14)]
+        found = toxicity.top_segments(scores, list(range(14)))
+        assert [(a, b) for _, a, b in found] == _all_segments(scores)
         assert all(s == pytest.approx(sum(scores[a : b + 1])) for s, a, b in found)
 
 
+def test_segments_of_a_very_long_text():
+    falling = [1.0, -2.0] * 200_000  # every segment stands alone and starts from a lower sum than all before
+    assert len(toxicity.top_segments(falling, range(len(falling)))) == 200_000
+
+
+def test_words_share_the_score_of_their_beginning():
+    scores = {"grumble": 1.0, "grumb*": 2.0, "grumbli*": 3.0}
+    assert [toxicity.score_of(w, scores) for w in ("grumble", "grumbled", "grumbling", "grumb", "rumble")] == [1.0, 2.0, 3.0, None, None]
+
+
 def test_page_text_without_menus(spark):
     side = '<nav><a href="/">Home page link</a></nav><div class="ad">Buy this thing now</div>'
     end = '<section class="comments"><p>A reader says something here.</p></section><footer>Rights reserved</footer>'
