@@ -6,4 +6,6 @@
 * ``reports``   - leaderboard, chart series, pie shares and the summary row.
 * ``quality``   - stage row counts, key audits and quarantined rows.
 * ``approx``    - sketch-based estimates for very large feeds.
+* ``matching``  - known people behind names without an id.
+* ``wording``   - similar earlier grants by weighted words.
 """
