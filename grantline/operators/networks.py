@@ -95,25 +95,35 @@ def inventor_influence(inventors: DataFrame, damping: float = 0.85, error: float
     Everyone has ``1 - damping`` of their own and passes ``damping`` of their
     influence on to co-inventors, by the number of grants shared with each. In
     one grant all get the same from each other, so a step needs each grant's
-    sum only, never its pairs. Steps end when no value can be further than the
-    share ``error`` from the exact one: a step brings the largest relative
-    error down at least by the factor ``1 - (1 - damping) / largest influence``.
+    sum only, never its pairs. Ties are as strong in both directions, so
+    Chebyshev's method applies: a step goes beyond the new values, away from
+    those before the last, and far fewer steps are enough. People are
+    numbered, since every step shuffles all ties twice.
+
+    Steps end when no value can be further than the share ``error`` from the
+    exact one: passing on brings the largest relative error down at least by
+    the factor ``1 - (1 - damping) / largest influence``.
     """
     members = reliable_checkpoint(inventors.where("inventor_id IS NOT NULL").select("patent_id", "inventor_id").distinct())
-    grant, person = Window.partitionBy("patent_id"), Window.partitionBy("inventor_id")
-    ties = members.withColumn("others", F.count("*").over(grant) - 1).where("others > 0")
+    grant, person = Window.partitionBy("patent_id"), Window.partitionBy("person")
+    people = reliable_checkpoint(members.groupBy("inventor_id").agg(F.count("*").alias("grants")).withColumn("person", F.monotonically_increasing_id()))
+    ties = join_counted(members, people, "inventor_id", "grants").select("patent_id", "person")
+    ties = ties.withColumn("others", F.count("*").over(grant) - 1).where("others > 0")
     ties = ties.withColumn("strength", F.sum("others").over(person)).drop("others")
-    ties = reliable_checkpoint(ties.withColumn("influence", F.lit(1.0)))
+    ties = reliable_checkpoint(ties.withColumns({"influence": F.lit(1.0), "before": F.lit(1.0)}))
+    beyond = 1.0
     while True:
         for _ in range(STEPS):
             passed = F.col("influence") / F.col("strength")
-            got = F.sum("passed").over(grant) - F.col("passed")
-            ties = ties.withColumn("before", F.col("influence")).withColumn("passed", passed).withColumn("got", got)
-            ties = ties.withColumn("influence", 1 - damping + damping * F.sum("got").over(person)).drop("passed", "got")
+            ties = ties.withColumn("got", F.sum(passed).over(grant) - passed)
+            ties = ties.withColumn("new", 1 - damping + damping * F.sum("got").over(person))
+            further = beyond * F.col("new") + (1 - beyond) * F.col("before")
+            ties = ties.select("patent_id", "person", "strength", further.alias("influence"), F.col("influence").alias("before"), "new")
+            beyond = 1 / (1 - damping**2 * (beyond / 4 if beyond > 1 else 1 / 2))
         ties = reliable_checkpoint(ties)
-        change, most = ties.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1)), F.max("influence")).first()
+        change, most = ties.agg(F.max(F.abs(F.col("before") / F.col("new") - 1)), F.max("new")).first()
         if change is None or change * (most / (1 - damping)) <= error / 2:
             break
-    found = ties.groupBy("inventor_id").agg(F.max("influence").alias("influence"))
+    found = ties.groupBy("person").agg(F.max("new").alias("influence")).join(people, "person").select("inventor_id", "influence")
     names = inventor_patent_counts(inventors).where("inventor_id IS NOT NULL").select("inventor_id", "name")
     return names.join(found, "inventor_id", "left").fillna(1.0, ["influence"])

@@ -92,3 +92,13 @@ def test_influence_solves_its_equations(spark):
     assert set(got) == set(people)
     assert max(abs(got[who] / exact[place[who]] - 1) for who in people) < 0.01
     assert np.mean(list(got.values())) == pytest.approx(1, abs=0.01)
+
+
+def test_influence_takes_few_steps(spark, monkeypatch):
+    rounds = []
+    stored = networks.reliable_checkpoint
+    monkeypatch.setattr(networks, "reliable_checkpoint", lambda df: rounds.append(df.columns) or stored(df))
+    stars = [(f"star{i}", who, None, None) for i in range(60) for who in (f"hub{i % 2}", f"s{i}")] + [("hubs", f"hub{i}", None, None) for i in range(2)]
+    got = {r.inventor_id: r.influence for r in networks.inventor_influence(spark.createDataFrame(stars, INVENTORS)).collect()}
+    assert np.mean(list(got.values())) == pytest.approx(1, abs=0.01)
+    assert networks.STEPS * sum("before" in columns for columns in rounds[1:]) <= 35
